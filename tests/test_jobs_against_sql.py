@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.compare import assert_matches
+from tests.compare import assert_matches, duckdb_rows
 from wattgrid import jobs, sql
 
-NAMES = sql.available()
+# Jobs whose output is too large to compare row by row; compared by aggregates below.
+LARGE = {"unnest_public_power_cartesian"}
+NAMES = [n for n in sql.available() if n not in LARGE]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -16,3 +18,20 @@ def test_job_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql_odd(spark, odd, name):
     assert_matches(getattr(jobs, name)(spark, odd), odd, sql.load(name))
+
+
+def test_cartesian_unnest_matches_sql_by_aggregates(spark, sf0001):
+    df = jobs.unnest_public_power_cartesian(spark, sf0001)
+    df.createOrReplaceTempView("cartesian_rows")
+    got = spark.sql(
+        "SELECT count(*), count(value), round(sum(value), 3), count(DISTINCT request_id), "
+        "count(DISTINCT production_type), min(unix_seconds(timestamp)), max(unix_seconds(timestamp)) "
+        "FROM cartesian_rows"
+    ).collect()[0]
+    _, rows = duckdb_rows(
+        sf0001,
+        "SELECT count(*), count(value), round(sum(value), 3), count(DISTINCT request_id), "
+        "count(DISTINCT production_type), min(epoch(timestamp))::BIGINT, max(epoch(timestamp))::BIGINT "
+        f"FROM ({sql.load('unnest_public_power_cartesian')})",
+    )
+    assert tuple(got) == rows[0]

@@ -14,12 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import marts, monitors, reports
-from wattgrid.operators.dedup import latest_staged
+from wattgrid.operators import marts, monitors, payloads, reports, unnest
+from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
+from wattgrid.plans import ingest
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
-from wattgrid.schemas import CAPACITY, POWER, PRICE, SPECS, TABLE_FILES
+from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
 from wattgrid.storage import materialize, read_table, run_dir
 
 log = logging.getLogger(__name__)
@@ -296,3 +297,113 @@ def approx_distinct_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return monitors.approx_distinct_timestamps(_staged(spark, root, POWER))
 
 
+
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _responses(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    return read_table(spark, root, TABLE_FILES[("responses", dataset)])
+
+
+def _run_ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    out = run_dir(spark, f"ingest-{dataset}")
+    run = ingest.run_ingest(
+        spark, _responses(spark, root, dataset), dataset, f"{out}/staging", f"{out}/quarantine"
+    )
+    log.info("ingest %s: %d accepted responses, staging replaced: %s", dataset, run.accepted, run.replaced)
+    return run.staged
+
+
+def ingest_public_power(spark: SparkSession, root: str) -> DataFrame:
+    """Validate landed production responses and stage one row per series and position."""
+    return _run_ingest(spark, root, POWER)
+
+
+def ingest_price(spark: SparkSession, root: str) -> DataFrame:
+    """Validate landed price responses and stage prices paired with times by position."""
+    return _run_ingest(spark, root, PRICE)
+
+
+def ingest_installed_power(spark: SparkSession, root: str) -> DataFrame:
+    """Validate landed capacity responses and stage one row per series and year."""
+    return _run_ingest(spark, root, CAPACITY)
+
+
+def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Presence checks of every landed response of the three datasets."""
+    parts = []
+    for dataset in DATASETS:
+        reason = payloads.presence_reason(dataset)
+        parts.append(
+            _responses(spark, root, dataset).select(
+                F.lit(dataset).alias("dataset"),
+                "request_id",
+                reason.isNull().alias("is_valid"),
+                reason.alias("reason"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def gate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of every landed response that may not be staged, with its reason."""
+    parts = []
+    for dataset in DATASETS:
+        responses = _responses(spark, root, dataset)
+        rejects = ingest.checked(responses, dataset).where(F.col("reason").isNotNull())
+        parts.append(ingest.with_bodies(rejects, responses, dataset))
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return materialize(spark, out, run_dir(spark, "gate-payloads") + "/quarantine")
+
+
+def decode_power_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Typed nested records of every production response body."""
+    return payloads.decode_json(_responses(spark, root, POWER), POWER)
+
+
+def unnest_public_power_cartesian(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted production responses unnested as every time with every value."""
+    decoded = ingest.checked(_responses(spark, root, POWER), POWER).where(F.col("reason").isNull())
+    keep = ingest.keep_columns(POWER)
+    rows = unnest.unnest_public_power_cartesian(decoded, keep)
+    return rows.select(*SPECS[POWER].columns, "request_id")
+
+
+def unnest_installed_power_cartesian(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted capacity responses unnested as every year with every value."""
+    decoded = ingest.checked(_responses(spark, root, CAPACITY), CAPACITY).where(F.col("reason").isNull())
+    keep = ingest.keep_columns(CAPACITY)
+    rows = unnest.unnest_installed_power_cartesian(decoded, keep)
+    return rows.select(*SPECS[CAPACITY].columns, "request_id")
+
+
+def unnest_installed_power_monthly(spark: SparkSession, root: str, fmt: str = "yyyy-MM") -> DataFrame:
+    """Monthly capacity responses unnested into rows keyed by the month's first day."""
+    rows = ingest.monthly_rows(_responses(spark, root, CAPACITY), fmt)
+    return rows.select(
+        "period_start", "installed_power", "production_type", "country", "time_step",
+        "installation_decommission", "request_id",
+    )
+
+
+def installed_power_by_month(spark: SparkSession, root: str, fmt: str = "yyyy-MM") -> DataFrame:
+    """Installed capacity per country and month from the latest monthly responses."""
+    rows = ingest.monthly_rows(_responses(spark, root, CAPACITY), fmt).where(
+        (F.col("installation_decommission") == "false") & F.col("period_start").isNotNull()
+    )
+    latest = keep_first(
+        rows,
+        ["country", "period_start", "production_type"],
+        [
+            F.col("fetched_at").desc_nulls_last(),
+            F.col("request_id").desc_nulls_last(),
+            F.col("series_pos").desc(),
+            F.col("pos").desc(),
+        ],
+    )
+    return latest.groupBy("country", "period_start").agg(
+        F.sum("installed_power").alias("total_power"),
+        F.count("installed_power").alias("n_types"),
+    )
