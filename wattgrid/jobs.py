@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wattgrid.operators import marts, monitors, payloads, reports, unnest
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
-from wattgrid.plans import ingest
+from wattgrid.operators.requests import plan_requests
+from wattgrid.plans import ingest, replay
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
 from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
@@ -407,3 +408,33 @@ def installed_power_by_month(spark: SparkSession, root: str, fmt: str = "yyyy-MM
         F.sum("installed_power").alias("total_power"),
         F.count("installed_power").alias("n_types"),
     )
+
+
+# ---------------------------------------------------------------- planning and replay
+
+
+def build_requests(
+    spark: SparkSession, root: str, first_day: str = "2024-01-01", last_day: str = "2024-01-31", window_days: int = 1
+) -> DataFrame:
+    """API requests for every country and zone of the zone map over a date range."""
+    return plan_requests(read_table(spark, root, "zone_map"), first_day, last_day, window_days)
+
+
+def _replay(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    out = run_dir(spark, f"replay-{dataset}")
+    return replay.replay(spark, _staged(spark, root, dataset), _current(spark, root, dataset), SPECS[dataset], out)
+
+
+def replay_power_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Production table after applying every staged batch in load order (country-scoped merge)."""
+    return _replay(spark, root, POWER)
+
+
+def replay_price_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Price table after applying every staged batch in load order (zone-scoped merge)."""
+    return _replay(spark, root, PRICE)
+
+
+def replay_capacity_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity table after applying every staged batch in load order (scoped merge)."""
+    return _replay(spark, root, CAPACITY)
