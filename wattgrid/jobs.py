@@ -18,7 +18,7 @@ from wattgrid.operators import marts, monitors, payloads, reports, unnest
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
 from wattgrid.operators.requests import plan_requests
-from wattgrid.plans import ingest, replay
+from wattgrid.plans import ingest, refresh, replay
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
 from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
@@ -438,3 +438,30 @@ def replay_price_batches(spark: SparkSession, root: str) -> DataFrame:
 def replay_capacity_batches(spark: SparkSession, root: str) -> DataFrame:
     """Capacity table after applying every staged batch in load order (scoped merge)."""
     return _replay(spark, root, CAPACITY)
+
+
+# ---------------------------------------------------------------- end-to-end refresh
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landed responses, merge them per region into the current tables, rebuild marts.
+
+    Returns the refreshed flagship mart (daily wind production beside prices).
+    """
+    out = run_dir(spark, "refresh-all")
+    responses = {d: _responses(spark, root, d) for d in DATASETS}
+    targets = {d: _current(spark, root, d) for d in DATASETS}
+    run = refresh.refresh(spark, responses, out, targets)
+    for dataset, merged in run.merges.items():
+        log.info("refresh %s: %d inserted, %d updated", dataset, merged.counts["inserted"], merged.counts["updated"])
+    return run.analysis
+
+
+def refresh_daily_production_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-country daily production mart kept current after the country-scoped merge."""
+    out = run_dir(spark, "refresh-trend")
+    spec = SPECS[POWER]
+    merged = run_merge(
+        spark, _staged(spark, root, POWER), f"{out}/current", spec, scoped=True, target=_current(spark, root, POWER)
+    )
+    return refresh.refresh_trend(spark, merged, f"{out}/daily_production_trend_by_country")

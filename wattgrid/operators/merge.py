@@ -44,6 +44,30 @@ def changed(t: Callable[[str], Column], s: Callable[[str], Column], compare: Seq
     return F.coalesce(cond, F.lit(False))
 
 
+def touched_partitions(
+    source: DataFrame,
+    partition_of: Callable[[Column], Column],
+    partition_source: str,
+    max_partitions: int = MAX_BROADCAST_PARTITIONS,
+) -> DataFrame | None:
+    """Distinct partition values (``_part``) of ``source``, marked for broadcast.
+
+    None when there are more than ``max_partitions`` of them.
+    """
+    touched = source.select(partition_of(F.col(partition_source)).alias("_part")).distinct()
+    if not fits(touched, max_partitions):
+        return None
+    return F.broadcast(touched)
+
+
+def outside_partitions(
+    df: DataFrame, touched: DataFrame, partition_of: Callable[[Column], Column], partition_source: str
+) -> DataFrame:
+    """Rows of ``df`` whose partition is not in ``touched``."""
+    tagged = df.withColumn("_tpart", partition_of(F.col(partition_source)))
+    return tagged.join(touched, tagged["_tpart"].eqNullSafe(touched["_part"]), "left_anti").drop("_tpart")
+
+
 def split_touched(
     target: DataFrame,
     source: DataFrame,
@@ -59,12 +83,10 @@ def split_touched(
     entries; otherwise None is returned and callers join the whole target.
     NULL partitions (rows without a time) match each other.
     """
-    part = partition_of(F.col(partition_source))
-    touched = source.select(part.alias("_part")).distinct()
-    if not fits(touched, max_partitions):
+    touched = touched_partitions(source, partition_of, partition_source, max_partitions)
+    if touched is None:
         return None
-    touched = F.broadcast(touched)
-    tagged = target.withColumn("_tpart", part)
+    tagged = target.withColumn("_tpart", partition_of(F.col(partition_source)))
     cond = tagged["_tpart"].eqNullSafe(touched["_part"])
     inside = tagged.join(touched, cond, "left_semi").drop("_tpart")
     outside = tagged.join(touched, cond, "left_anti").drop("_tpart")

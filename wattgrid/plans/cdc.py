@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from wattgrid.functions.time import utc_date
 from wattgrid.operators.dedup import latest_staged
-from wattgrid.operators.merge import merge_pruned, merge_rows, split_touched
+from wattgrid.operators.merge import merge_pruned, merge_rows, outside_partitions, touched_partitions
 from wattgrid.schemas import CAPACITY, CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import (
     bounded_broadcast,
@@ -56,7 +56,7 @@ def with_partition(df: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def read_current(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """Reads a current table written by this module, as its six columns."""
-    part_type = "bigint" if spec.name == CAPACITY else "date"
+    part_type = T.LongType() if spec.name == CAPACITY else T.DateType()
     schema = T.StructType(list(CURRENT_SCHEMAS[spec.name].fields)).add(partition_column(spec), part_type, True)
     return spark.read.schema(schema).parquet(path).select(*spec.columns)
 
@@ -121,7 +121,8 @@ def run_merge(
     part = partition_column(spec)
 
     if target is None and not path_exists(spark, table_path):
-        rows = initial_rows(staged, spec, scoped).withColumn("action", F.lit("inserted"))
+        first = source if source is not None else initial_rows(staged, spec, scoped)
+        rows = first.select(*spec.columns).withColumn("action", F.lit("inserted"))
         done = materialize(spark, rows, f"{work}/result")
         write_current(done, table_path, spec)
         return MergeRun(done, _counts(done), table_path)
@@ -139,8 +140,12 @@ def run_merge(
         return MergeRun(done, _counts(done), table_path)
 
     current = read_current(spark, table_path, spec)
-    split = split_touched(current, source, partition_value(spec), spec.partition_source)
-    inside, outside = split if split is not None else (current, None)
+    to_part, source_col = partition_value(spec), spec.partition_source
+    touched = touched_partitions(source, to_part, source_col)
+    inside = current
+    if touched is not None:
+        tagged = current.withColumn("_tpart", to_part(F.col(source_col)))
+        inside = tagged.join(touched, tagged["_tpart"].eqNullSafe(touched["_part"]), "left_semi").drop("_tpart")
     merged = merge_rows(inside, source, keys, spec.columns, compare, spec.assign, null_safe)
     done = materialize(spark, with_partition(merged, spec), f"{work}/result")
     changed_parts = done.where(F.col("action").isin(CHANGED_ACTIONS)).select(part).distinct()
@@ -149,6 +154,9 @@ def run_merge(
     overwrite_partitions(rewrite.drop("action"), table_path, [part])
     counts = _counts(done)
     result = done.drop(part)
-    if outside is not None:
-        result = result.unionByName(outside.withColumn("action", F.lit("retained")))
+    if touched is not None:
+        # Re-read after the write-back: untouched partitions kept their files.
+        fresh = read_current(spark, table_path, spec)
+        untouched = outside_partitions(fresh, touched, to_part, source_col)
+        result = result.unionByName(untouched.withColumn("action", F.lit("retained")))
     return MergeRun(result, counts, table_path)
