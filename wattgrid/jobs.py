@@ -19,6 +19,9 @@ from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
 from wattgrid.operators.requests import plan_requests
 from wattgrid.plans import ingest, refresh, replay
+from wattgrid.streaming import ingest as stream_ingest
+from wattgrid.streaming import maintained
+from wattgrid.streaming.sources import run_to_end, stream_table
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
 from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
@@ -465,3 +468,62 @@ def refresh_daily_production_trend(spark: SparkSession, root: str) -> DataFrame:
         spark, _staged(spark, root, POWER), f"{out}/current", spec, scoped=True, target=_current(spark, root, POWER)
     )
     return refresh.refresh_trend(spark, merged, f"{out}/daily_production_trend_by_country")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    out = run_dir(spark, f"stream-ingest-{dataset}")
+    source = stream_table(spark, root, TABLE_FILES[("responses", dataset)])
+    run_to_end(stream_ingest.start(source, dataset, out, f"{out}/checkpoint"))
+    return stream_ingest.read_staged(spark, out, dataset)
+
+
+def stream_ingest_public_power(spark: SparkSession, root: str) -> DataFrame:
+    """Stage production responses continuously as they land (append, exactly once)."""
+    return _stream_ingest(spark, root, POWER)
+
+
+def stream_ingest_price(spark: SparkSession, root: str) -> DataFrame:
+    """Stage price responses continuously as they land (append, exactly once)."""
+    return _stream_ingest(spark, root, PRICE)
+
+
+def stream_ingest_installed_power(spark: SparkSession, root: str) -> DataFrame:
+    """Stage capacity responses continuously as they land (append, exactly once)."""
+    return _stream_ingest(spark, root, CAPACITY)
+
+
+def stream_upsert_public_power(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert staged production rows continuously; the newest load wins per key."""
+    out = run_dir(spark, "stream-upsert-public-power")
+    spec = SPECS[POWER]
+    source = stream_table(spark, root, TABLE_FILES[("staging", POWER)])
+    query = maintained.start_upsert(spark, source, _current(spark, root, POWER), spec, f"{out}/table", f"{out}/checkpoint")
+    run_to_end(query)
+    return maintained.read_upserted(spark, f"{out}/table", spec)
+
+
+def stream_production_30min(spark: SparkSession, root: str) -> DataFrame:
+    """30-minute mean production per country and type over the latest staged values."""
+    out = run_dir(spark, "stream-production-30min")
+    source = stream_table(spark, root, TABLE_FILES[("staging", POWER)])
+    query = maintained.start_aggregate(
+        spark, source, SPECS[POWER], f"{out}/latest", f"{out}/mart", maintained.production_30min_by_day,
+        f"{out}/checkpoint",
+    )
+    run_to_end(query)
+    return spark.read.parquet(f"{out}/mart").select("country", "interval_start", "production_type", "avg_production")
+
+
+def stream_daily_avg_price(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean price per zone over the latest staged price of each time."""
+    out = run_dir(spark, "stream-daily-avg-price")
+    source = stream_table(spark, root, TABLE_FILES[("staging", PRICE)])
+    query = maintained.start_aggregate(
+        spark, source, SPECS[PRICE], f"{out}/latest", f"{out}/mart", maintained.daily_avg_price_by_day,
+        f"{out}/checkpoint",
+    )
+    run_to_end(query)
+    return spark.read.parquet(f"{out}/mart").select("bzn", "date", "avg_price", "n_prices")
