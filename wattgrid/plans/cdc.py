@@ -63,7 +63,7 @@ def read_current(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame
 
 def write_current(df: DataFrame, path: str, spec: DatasetSpec) -> None:
     """Creates or replaces a current table from its six columns."""
-    write_table(with_partition(df.select(*spec.columns), spec), path, [partition_column(spec)])
+    write_table(with_partition(df.select(*spec.columns), spec), path, [partition_column(spec)], spec.keys)
 
 
 @dataclass
@@ -151,7 +151,7 @@ def run_merge(
     changed_parts = done.where(F.col("action").isin(CHANGED_ACTIONS)).select(part).distinct()
     changed_parts = bounded_broadcast(changed_parts, MAX_BROADCAST_PARTITIONS)
     rewrite = done.join(changed_parts, done[part].eqNullSafe(changed_parts[part]), "left_semi")
-    overwrite_partitions(rewrite.drop("action"), table_path, [part])
+    overwrite_partitions(rewrite.drop("action"), table_path, [part], spec.keys)
     counts = _counts(done)
     result = done.drop(part)
     if touched is not None:

@@ -54,9 +54,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads table ``name`` from a table folder with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Reads table ``name`` from a table folder with its declared schema.
+
+    With ``spread``, a table that scans as fewer splits than the session's
+    parallelism (a small file with one row group) is spread over that many
+    partitions, so that the first sort or aggregation does not run in a single
+    task. A large table already scans as many splits and is left alone.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when the plan has fewer partitions."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,12 +87,28 @@ def is_local_path(path: str) -> bool:
     return scheme in ("", "file")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def clustered(df: DataFrame, partition_by: list[str], spread_by: list[str] | None = None) -> DataFrame:
+    """Range-partitions rows by their table partition, then by ``spread_by``.
+
+    Each write task then holds a contiguous run of table partitions, so a
+    partition gets one file per task that covers it instead of one per task
+    overall; a partition too large for one task is split along ``spread_by``.
+    The task count is ``spark.sql.shuffle.partitions``, fixed so that adaptive
+    execution does not fold a small write into one task that creates every
+    partition's file in turn.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in [*partition_by, *(spread_by or [])]])
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None
+) -> None:
     """Creates or replaces the table at ``path``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered(df, partition_by, spread_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -86,7 +117,9 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], spread_by: list[str] | None = None
+) -> None:
     """Replaces only the partitions of ``path`` that hold rows of ``df``.
 
     Other partitions stay as they are (dynamic partition overwrite). ``df`` must
@@ -94,7 +127,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     from ``path`` itself: materialize it first.
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by, spread_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

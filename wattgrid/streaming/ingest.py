@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from wattgrid.plans import ingest
 from wattgrid.schemas import TABLE_COLUMNS
+from wattgrid.storage import spread_small
 
 
 def _apply(dataset: str, staged_path: str, quarantine_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_small(batch)
         checked = ingest.checked(batch, dataset).persist()
         try:
             rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")

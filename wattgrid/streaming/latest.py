@@ -31,6 +31,7 @@ from wattgrid.storage import (
     overwrite_partitions,
     path_exists,
     run_dir,
+    write_table,
 )
 
 MAX_BROADCAST_DAYS = 200_000
@@ -58,7 +59,7 @@ def seed(spark: SparkSession, current: DataFrame, spec: DatasetSpec, path: str)
         F.lit(None).cast("bigint").alias("_batch"),
         utc_date("timestamp").alias("p_day"),
     )
-    rows.write.mode("overwrite").partitionBy("p_day").parquet(path)
+    write_table(rows, path, ["p_day"], spec.scoped_keys)
 
 
 def read_latest(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -119,5 +120,5 @@ def upsert_latest(
         ((F.col("_origin") == ORIGIN_CURRENT) & ~F.col("_has_staged")) | (F.col("_rank") == 1)
     ).drop("_has_staged", "_rank")
     new_days = materialize(spark, kept.unionByName(keep_appended), f"{work}/days")
-    overwrite_partitions(new_days, path, ["p_day"])
+    overwrite_partitions(new_days, path, ["p_day"], list(keys))
     return incoming.select("p_day").distinct()

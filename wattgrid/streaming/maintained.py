@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import interval_start
 from wattgrid.schemas import DatasetSpec
-from wattgrid.storage import materialize, overwrite_partitions, path_exists, run_dir
+from wattgrid.storage import materialize, overwrite_partitions, path_exists, run_dir, spread_small
 from wattgrid.streaming import latest
 
 
@@ -35,7 +35,7 @@ def start_upsert(
     latest.seed(spark, current, spec, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert_latest(spark, batch, batch_id, table_path, spec, spec.scoped_keys, append_null_keys=True)
+        latest.upsert_latest(spark, spread_small(batch), batch_id, table_path, spec, spec.scoped_keys, append_null_keys=True)
 
     return (
         staged.writeStream.foreachBatch(apply)
@@ -64,14 +64,14 @@ def start_aggregate(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("timestamp").isNotNull())
+        rows = spread_small(batch).where(F.col("timestamp").isNotNull())
         days = latest.upsert_latest(spark, rows, batch_id, latest_path, spec, spec.scoped_keys, append_null_keys=False)
         if not path_exists(spark, latest_path):
             return
         table = latest.read_latest(spark, latest_path, spec)
         touched = table.join(F.broadcast(days), table["p_day"].eqNullSafe(days["p_day"]), "left_semi")
         fresh = materialize(spark, aggregate(touched), run_dir(spark, "mart-days") + f"/batch-{batch_id}")
-        overwrite_partitions(fresh, mart_path, ["p_day"])
+        overwrite_partitions(fresh, mart_path, ["p_day"], [fresh.columns[0]])
 
     return (
         staged.writeStream.foreachBatch(apply)
