@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import marts, monitors, payloads, reports, unnest
+from wattgrid.operators import marts, model, monitors, payloads, reports, unnest
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
 from wattgrid.operators.requests import plan_requests
@@ -527,3 +527,16 @@ def stream_daily_avg_price(spark: SparkSession, root: str) -> DataFrame:
     )
     run_to_end(query)
     return spark.read.parquet(f"{out}/mart").select("bzn", "date", "avg_price", "n_prices")
+
+
+# ---------------------------------------------------------------- model
+
+
+def underperformance_model(
+    spark: SparkSession, root: str, train_before: str = "2024-01-01", threshold: float = -3.0
+) -> DataFrame:
+    """Fits a seasonal profile of 30-minute production on intervals before ``train_before``
+    and flags every interval whose production falls far below its profile."""
+    avg30 = marts.production_30min(_current(spark, root, POWER), by_country=True)
+    history = avg30.where(F.col("interval_start") < F.to_timestamp(F.lit(train_before)))
+    return model.score(avg30, model.fit(history), threshold)
