@@ -362,6 +362,14 @@ def gate_payloads(spark: SparkSession, root: str) -> DataFrame:
     return materialize(spark, out, run_dir(spark, "gate-payloads") + "/quarantine")
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landed responses per dataset and reason, with the HTTP statuses seen."""
+    return gate_payloads(spark, root).groupBy("dataset", "reason").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
+    )
+
+
 def decode_power_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Typed nested records of every production response body."""
     return payloads.decode_json(_responses(spark, root, POWER), POWER)
