@@ -76,3 +76,24 @@ def test_replay_matches_one_by_one(spark, folder, dataset):
     got = [tuple(_norm(v) for v in r) for r in JOBS[dataset](spark, root).collect()]
     ok, why = same_rows(got, want)
     assert ok, why
+
+
+def test_replay_resumes_after_a_lost_step(spark, odd):
+    import glob
+    import shutil
+    import tempfile
+
+    from wattgrid.plans.replay import replay
+    from wattgrid.storage import read_table
+
+    spec = SPECS[PRICE]
+    out = tempfile.mkdtemp(prefix="replay-resume-")
+    staged = read_table(spark, odd, "price_staging")
+    start = read_table(spark, odd, "price_current")
+    first = [tuple(_norm(v) for v in r) for r in replay(spark, staged, start, spec, out).collect()]
+    slices = sorted(glob.glob(f"{out}/table/step=*"))
+    # A stop before the last step finished: its slice never completed.
+    shutil.rmtree(slices[-1])
+    again = [tuple(_norm(v) for v in r) for r in replay(spark, staged, start, spec, out).collect()]
+    ok, why = same_rows(first, again)
+    assert ok, why

@@ -151,10 +151,11 @@ def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for dataset in (POWER, PRICE, CAPACITY):
         spec = SPECS[dataset]
-        source = latest_staged(_staged(spark, root, dataset), spec, spec.keys)
+        staged = _staged(spark, root, dataset)
+        source = latest_staged(staged, spec, spec.keys)
         merged = merge_pruned(
             _current(spark, root, dataset), source, spec.keys, spec.columns, spec.compare, spec.assign,
-            False, partition_value(spec), spec.partition_source,
+            False, partition_value(spec), spec.partition_source, touch_rows=staged,
         )
         parts.append(action_counts(merged, dataset))
     out = parts[0]
@@ -308,7 +309,7 @@ def approx_distinct_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return read_table(spark, root, TABLE_FILES[("responses", dataset)])
+    return read_table(spark, root, TABLE_FILES[("responses", dataset)], spread=True)
 
 
 def _run_ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:

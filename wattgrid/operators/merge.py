@@ -75,6 +75,7 @@ def split_touched(
     partition_source: str,
     max_partitions: int = MAX_BROADCAST_PARTITIONS,
 ) -> tuple[DataFrame, DataFrame] | None:
+    """See ``touched_partitions``; ``source`` may be the raw batch (same partitions as its dedup)."""
     """Splits ``target`` into rows of partitions that ``source`` touches and the rest.
 
     A partition is the value of ``partition_of(partition_source)``: a UTC day or
@@ -152,11 +153,18 @@ def merge_pruned(
     null_safe: bool = False,
     partition_of: Callable[[Column], Column] | None = None,
     partition_source: str | None = None,
+    touch_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """``merge_rows`` where target partitions the source does not touch skip the join."""
+    """``merge_rows`` where target partitions the source does not touch skip the join.
+
+    ``touch_rows`` (for example the staged rows before deduplication, which
+    cover the same partitions) gives the touched partitions more cheaply than
+    ``source`` itself.
+    """
     split = None
     if partition_of is not None and partition_source is not None:
-        split = split_touched(target, source, partition_of, partition_source)
+        touching = touch_rows if touch_rows is not None else source
+        split = split_touched(target, touching, partition_of, partition_source)
     if split is None:
         return merge_rows(target, source, keys, columns, compare, assign, null_safe)
     inside, outside = split

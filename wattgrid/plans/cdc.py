@@ -133,7 +133,7 @@ def run_merge(
     if target is not None:
         merged = merge_pruned(
             target, source, keys, spec.columns, compare, spec.assign, null_safe,
-            partition_value(spec), spec.partition_source,
+            partition_value(spec), spec.partition_source, touch_rows=staged,
         )
         done = materialize(spark, merged, f"{work}/result")
         write_current(done, table_path, spec)
@@ -141,7 +141,7 @@ def run_merge(
 
     current = read_current(spark, table_path, spec)
     to_part, source_col = partition_value(spec), spec.partition_source
-    touched = touched_partitions(source, to_part, source_col)
+    touched = touched_partitions(staged if staged is not None else source, to_part, source_col)
     inside = current
     if touched is not None:
         tagged = current.withColumn("_tpart", to_part(F.col(source_col)))

@@ -16,10 +16,11 @@ holds one entry per batch that touched the key (its revisions), not the rows
 of the batch. Rows with a NULL key part never match, so they skip the fold and
 are appended once per batch.
 
-Progress: batches are applied in steps (by year of ``loaded_at`` by default).
-After each step the running table is written under the output folder together
-with a progress row naming the last applied batch, so a restart continues
-after the last completed step and reaches the same final table.
+Progress: the keys are split into steps by the year of their time. Each
+step applies every batch, in load order, to its keys and writes its slice of
+the final table with a progress row naming the last batch it applied; a
+restart continues with the first incomplete step and reaches the same final
+table. Every row is written once, whatever the number of steps.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wattgrid.functions.time import day_label
 from wattgrid.operators.dedup import keep_first, tie_break
-from wattgrid.schemas import DatasetSpec
-from wattgrid.storage import any_null, materialize, path_exists
+from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
+from wattgrid.storage import any_null, path_exists, write_table
 
 
 def batch_rows(staged: DataFrame, spec: DatasetSpec, keys: Sequence[str]) -> DataFrame:
@@ -90,51 +93,56 @@ def fold_batches(
     return folded.unionByName(t_nullkey).unionByName(appended)
 
 
-def replay(
-    spark: SparkSession,
-    staged: DataFrame,
-    start: DataFrame,
-    spec: DatasetSpec,
-    out_dir: str,
-    step_by: str | None = "year",
-) -> DataFrame:
+def key_step(spec: DatasetSpec) -> Column:
+    """The step of a row: the UTC year of its key's time (capacity: its year), or 'none'."""
+    if spec.partition_source == "timestamp":
+        label = F.substring(day_label("timestamp"), 1, 4)
+    else:
+        label = F.col("year").cast("string")
+    return F.coalesce(label, F.lit("none"))
+
+
+def replay(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
     """Replays all staged batches onto ``start``; resumable from ``out_dir``.
 
-    ``step_by`` is ``"year"`` or ``"month"`` of ``loaded_at``, or None for a
-    single step. Returns the final table (six columns), as written.
+    The fold of a key only involves that key's rows, so the work is split into
+    steps by the year of the key (``key_step``): each step folds every batch
+    for its keys and writes its own slice of the result. The table is written
+    once in total, and a restart skips the slices already complete. Returns the
+    final table (six columns), as written.
     """
     keys, compare, assign = spec.scoped_keys, spec.scoped_compare, spec.assign
     columns = spec.columns
-    rows = batch_rows(staged, spec, keys).select("loaded_at", "request_id", *columns)
-    fmt = {"year": "yyyy", "month": "yyyy-MM", None: None}[step_by]
-    step_col = F.date_format("loaded_at", fmt) if fmt else F.lit("all")
-    rows = rows.withColumn("_step", step_col)
-
-    progress_path = f"{out_dir}/progress"
-    state = start.select(*columns)
-    done_steps: set[str] = set()
-    if path_exists(spark, progress_path):
-        progress = spark.read.parquet(progress_path).orderBy(F.col("n").desc()).limit(1).collect()
-        if progress:
-            last = progress[0]
-            state = spark.read.parquet(last["state_path"]).select(*columns)
-            done_steps = set(last["steps"])
-
-    # Distinct step labels are bounded by the calendar (years or months of loading).
-    steps = sorted(r["_step"] for r in rows.select("_step").distinct().collect())
-    n = len(done_steps)
-    for label in steps:
-        if label in done_steps:
+    # The per-batch rows are computed once and written by step; each step then
+    # reads only its own partition.
+    batches_path = f"{out_dir}/batches"
+    if not path_exists(spark, f"{batches_path}/_SUCCESS"):
+        rows = batch_rows(staged, spec, keys).select("loaded_at", "request_id", *columns)
+        write_table(rows.withColumn("step", key_step(spec)), batches_path, ["step"], ["request_id"])
+    schema = T.StructType(
+        [T.StructField("loaded_at", T.TimestampType()), T.StructField("request_id", T.LongType())]
+        + list(CURRENT_SCHEMAS[spec.name].fields)
+        + [T.StructField("step", T.StringType())]
+    )
+    rows = spark.read.schema(schema).parquet(batches_path)
+    start = start.select(*columns).withColumn("step", key_step(spec))
+
+    # Step labels are years (bounded by the calendar) plus 'none'.
+    labels = {r["step"] for r in rows.select("step").distinct().collect()}
+    labels |= {r["step"] for r in start.select("step").distinct().collect()}
+    table_path = f"{out_dir}/table"
+    for label in sorted(labels):
+        slice_path = f"{table_path}/step={label}"
+        if path_exists(spark, f"{slice_path}/_SUCCESS"):
             continue
-        batch = rows.where(F.col("_step") == label).drop("_step")
-        n += 1
-        state_path = f"{out_dir}/state-{n:05d}"
-        state = materialize(spark, fold_batches(state, batch, keys, columns, compare, assign), state_path)
+        batch = rows.where(F.col("step") == label).drop("step")
+        current = start.where(F.col("step") == label).drop("step")
+        folded = fold_batches(current, batch, keys, columns, compare, assign)
+        folded.write.mode("overwrite").parquet(slice_path)
         last = batch.agg(F.max(F.struct("loaded_at", "request_id")).alias("m")).collect()[0]["m"]
-        done_steps.add(label)
         spark.createDataFrame(
-            [(n, label, sorted(done_steps), state_path, last["loaded_at"], last["request_id"])],
-            "n int, step string, steps array<string>, state_path string, last_loaded_at timestamp, "
-            "last_request_id bigint",
-        ).write.mode("append").parquet(progress_path)
-    return state
+            [(label, slice_path, last["loaded_at"] if last else None, last["request_id"] if last else None)],
+            "step string, slice_path string, last_loaded_at timestamp, last_request_id bigint",
+        ).write.mode("append").parquet(f"{out_dir}/progress")
+    out_schema = T.StructType(list(CURRENT_SCHEMAS[spec.name].fields) + [T.StructField("step", T.StringType())])
+    return spark.read.schema(out_schema).parquet(table_path).select(*columns)

@@ -54,13 +54,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Reads table ``name`` from a table folder with its declared schema.
 
     With ``spread``, a table that scans as fewer splits than the session's
     parallelism (a small file with one row group) is spread over that many
-    partitions, so that the first sort or aggregation does not run in a single
-    task. A large table already scans as many splits and is left alone.
+    partitions. That pays off before CPU-heavy row work such as JSON parsing;
+    before an aggregation, the map-side partial step shrinks the rows in one
+    pass and spreading would only add a shuffle. A large table already scans
+    as many splits and is left alone.
     """
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
     return spread_small(df) if spread else df
