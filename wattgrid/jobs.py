@@ -79,7 +79,7 @@ def _cdc(spark: SparkSession, root: str, dataset: str, scoped: bool, null_safe:
 
 
 def cdc_public_power(spark: SparkSession, root: str) -> DataFrame:
-    """Production merge on (timestamp, production_type), as the reference keys it."""
+    """Production merge on (timestamp, production_type), the unscoped table key."""
     return _cdc(spark, root, POWER, scoped=False, null_safe=False)
 
 
@@ -147,7 +147,7 @@ def initial_load_installed_power(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per action of the three reference merges (twelve rows)."""
+    """Rows per action of the three unscoped merges (twelve rows)."""
     parts = []
     for dataset in (POWER, PRICE, CAPACITY):
         spec = SPECS[dataset]

@@ -1,4 +1,4 @@
--- Rows per action of the three reference merges; all twelve combinations.
+-- Rows per action of the three unscoped merges; all twelve combinations.
 WITH acts AS (
 SELECT 'public_power' AS dataset, action FROM (
 WITH s AS (

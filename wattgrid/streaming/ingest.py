@@ -49,6 +49,6 @@ def start(responses: DataFrame, dataset: str, out_dir: str, checkpoint: str, ava
 
 
 def read_staged(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
-    """The staged table a stream has appended to, as its contract columns."""
+    """The staged table a stream has appended to, as its output columns."""
     columns = [*TABLE_COLUMNS[dataset], "request_id"]
     return spark.read.parquet(f"{out_dir}/staged").select(*columns)
