@@ -23,12 +23,22 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
-def day_label(c: Column | str) -> Column:
-    """UTC calendar day of an instant as ``yyyy-MM-dd`` text; NULL stays NULL."""
-    days = F.floor(F.unix_micros(_col(c)) / F.lit(SECONDS_PER_DAY * 1_000_000))
+def day_label(c: Column | str, tz: str = "UTC") -> Column:
+    """Calendar day of an instant in zone ``tz`` (default UTC) as ``yyyy-MM-dd`` text; NULL stays NULL.
+
+    For another zone the instant is first shifted to that zone's wall clock, so
+    the result still does not depend on the session time zone.
+    """
+    ts = _col(c) if tz == "UTC" else F.from_utc_timestamp(_col(c), tz)
+    days = F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * 1_000_000))
     return F.date_from_unix_date(days.cast("int")).cast("string")
 
 
+def coerce_timestamp(c: Column | str) -> Column:
+    """Casts text or numbers to ``TIMESTAMP``; a timestamp column passes unchanged."""
+    return F.to_timestamp(_col(c))
+
+
 def utc_date(c: Column | str) -> Column:
     """UTC calendar day of an instant as a ``DATE``."""
     days = F.floor(F.unix_micros(_col(c)) / F.lit(SECONDS_PER_DAY * 1_000_000))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.functions.time import day_label, interval_start
+from wattgrid.functions.time import coerce_timestamp, day_label, interval_start
 from wattgrid.schemas import WIND_TYPES
 from wattgrid.storage import bounded_broadcast
 
@@ -91,7 +91,11 @@ def daily_price_analysis_by_zone(
 
 def underperformance_prediction(power: DataFrame) -> DataFrame:
     """Mean ``value`` per exact timestamp and production type, over all countries."""
-    return power.groupBy("timestamp", "production_type").agg(F.avg("value").alias("avg_production"))
+    return (
+        power.withColumn("timestamp", coerce_timestamp("timestamp"))
+        .groupBy("timestamp", "production_type")
+        .agg(F.avg("value").alias("avg_production"))
+    )
 
 
 def production_30min(power: DataFrame, by_country: bool = False, seconds: int = 1800) -> DataFrame:
