@@ -70,10 +70,13 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
 
 def spread_small(df: DataFrame) -> DataFrame:
     """Round-robin repartition to the default parallelism when the plan has fewer partitions."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
