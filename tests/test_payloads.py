@@ -109,3 +109,16 @@ def test_decode_nulls_whole_field_on_bad_element(spark):
     assert rows[1]["unix_seconds"] == [T0]
     assert rows[1]["production_types"] is None
     assert rows[2]["unix_seconds"] is None
+
+
+def test_ingest_quarantine_equals_gate_rows(spark, odd):
+    from tests.compare import duckdb_rows, same_rows, spark_rows
+    from wattgrid import sql
+    from wattgrid.plans.ingest import run_ingest
+    from wattgrid.storage import read_table, run_dir
+
+    out = run_dir(spark, "test-ingest-quarantine")
+    run = run_ingest(spark, read_table(spark, odd, "power_responses"), POWER, f"{out}/staging", f"{out}/quarantine")
+    _, want = duckdb_rows(odd, f"SELECT * FROM ({sql.load('gate_payloads')}) g WHERE dataset = 'public_power'")
+    ok, why = same_rows(spark_rows(run.quarantine)[1], want)
+    assert ok, why

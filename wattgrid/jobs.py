@@ -353,12 +353,19 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of every landed response that may not be staged, with its reason."""
+    """Quarantine of every landed response that may not be staged, with its reason.
+
+    The body rides along through the checks, so each body is parsed once and
+    no join back to the landed table is needed.
+    """
     parts = []
     for dataset in DATASETS:
-        responses = _responses(spark, root, dataset)
-        rejects = ingest.checked(responses, dataset).where(F.col("reason").isNotNull())
-        parts.append(ingest.with_bodies(rejects, responses, dataset))
+        checked = payloads.check(_responses(spark, root, dataset), dataset)
+        parts.append(
+            checked.where(F.col("reason").isNotNull()).select(
+                F.lit(dataset).alias("dataset"), "request_id", "status", "reason", "body"
+            )
+        )
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return materialize(spark, out, run_dir(spark, "gate-payloads") + "/quarantine")
 

@@ -22,12 +22,7 @@ def _apply(dataset: str, staged_path: str, quarantine_path: str):
         batch = spread_small(batch)
         checked = ingest.checked(batch, dataset).persist()
         try:
-            rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
-            quarantine = (
-                batch.select("request_id", "status", "body")
-                .join(rejects, "request_id", "inner")
-                .select(F.lit(dataset).alias("dataset"), "request_id", "status", "reason", "body")
-            )
+            quarantine = ingest.quarantine_rows(checked, dataset)
             quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             rows = ingest.staged_rows(checked.where(F.col("reason").isNull()), dataset, lineage=True)
             rows.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
