@@ -168,7 +168,7 @@ def identify_languages(
     examples: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    per_language: int = 1500,
+    per_language: int = 1000,
 ) -> DataFrame:
     """The language of every text: ``id``, ``lang_pred``, ``score`` (probability, 0 to 1).
 
