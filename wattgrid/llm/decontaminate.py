@@ -56,7 +56,7 @@ def _passages(items: list[tuple[object, str]], n: int, schema: pa.Schema):
     return search
 
 
-@F.arrow_udf("score double, start long, end long")
+@F.arrow_udf(StructType().add("score", "double").add("start", "long").add("end", "long"))
 def _aligned(items: pa.Array, passages: pa.Array) -> pa.Array:
     found = [local_alignment(a.as_py().split(), b.as_py().split()) for a, b in zip(items, passages)]
     lengths = [max(1, a.as_py().count(" ") + 1) * MATCH for a in items]

@@ -28,8 +28,9 @@ def _search(separator: int, block: int):
                 store, name = pyarrow.fs.FileSystem.from_uri(path)
                 with store.open_input_file(name) as f:
                     tokens = np.frombuffer(f.read_at(block * WIDTH, at * block * WIDTH), "<u2")
+                    last = (at + 1) * block * WIDTH >= f.size()
                 ends = np.flatnonzero(tokens == separator) + at * block
-                if len(tokens) < block and len(tokens) and tokens[-1] != separator:
+                if last and tokens[-1] != separator:
                     ends = np.append(ends, at * block + len(tokens))  # an unfinished last document
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path]), pa.array([at], pa.int64()), pa.array([ends], pa.list_(pa.int64()))],
