@@ -35,6 +35,13 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(s, first if not s else capacity) for s in starts]
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that only the tokens of a few documents are in memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def token_pieces(
     docs: DataFrame,
     ranks_path: str,
@@ -51,7 +58,7 @@ def token_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(ranks_path)
-        for batch in batches:
+        for batch in _small(batches):
             doc, piece, start, length, ids = [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
                 found = np.array([*tokens.encode_ordinary(text.as_py() or ""), end_id], "<u4")
