@@ -25,7 +25,7 @@ from wattgrid.streaming.sources import run_to_end, stream_table
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
 from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
-from wattgrid.storage import materialize, read_table, run_dir
+from wattgrid.storage import materialize, path_exists, read_table, resumable_dir, run_dir, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,12 @@ def _current(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return read_table(spark, root, TABLE_FILES[("current", dataset)])
 
 
+def _current_if_any(spark: SparkSession, root: str, dataset: str) -> DataFrame | None:
+    """The current table, or None before the first merge has made it."""
+    path = table_path(root, TABLE_FILES[("current", dataset)])
+    return _current(spark, root, dataset) if path_exists(spark, path) else None
+
+
 # ---------------------------------------------------------------- deduplication
 
 
@@ -72,7 +78,7 @@ def _cdc(spark: SparkSession, root: str, dataset: str, scoped: bool, null_safe:
         spec,
         scoped=scoped,
         null_safe=null_safe,
-        target=_current(spark, root, dataset),
+        target=_current_if_any(spark, root, dataset),
     )
     log.info("merge %s into %s: %d inserted, %d updated", dataset, out, run.counts["inserted"], run.counts["updated"])
     return run.result
@@ -355,19 +361,22 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 def gate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of every landed response that may not be staged, with its reason.
 
-    The body rides along through the checks, so each body is parsed once and
-    no join back to the landed table is needed.
+    Each body is parsed once. Accepted responses are passed on: they are written, in the
+    layout of their responses table, to ``accepted/<dataset>`` beside the quarantine, where
+    staging takes them up.
     """
+    out = run_dir(spark, "gate-payloads")
     parts = []
     for dataset in DATASETS:
-        checked = payloads.check(_responses(spark, root, dataset), dataset)
+        responses = _responses(spark, root, dataset)
+        checked = materialize(spark, payloads.check(responses, dataset).drop("_v"), f"{out}/checked/{dataset}")
+        write_table(checked.where(F.col("reason").isNull()).select(responses.columns), f"{out}/accepted/{dataset}")
         parts.append(
             checked.where(F.col("reason").isNotNull()).select(
                 F.lit(dataset).alias("dataset"), "request_id", "status", "reason", "body"
             )
         )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return materialize(spark, out, run_dir(spark, "gate-payloads") + "/quarantine")
+    return materialize(spark, parts[0].unionByName(parts[1]).unionByName(parts[2]), f"{out}/quarantine")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -440,7 +449,7 @@ def build_requests(
 
 
 def _replay(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    out = run_dir(spark, f"replay-{dataset}")
+    out = resumable_dir(spark, f"replay-{dataset}")
     return replay.replay(spark, _staged(spark, root, dataset), _current(spark, root, dataset), SPECS[dataset], out)
 
 
@@ -477,11 +486,17 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_daily_production_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Per-country daily production mart kept current after the country-scoped merge."""
+    """Per-country daily production mart kept current after the country-scoped merge.
+
+    The mart is first built from the table as it stands; after the merge only the days
+    with inserted or updated rows are written again.
+    """
     out = run_dir(spark, "refresh-trend")
     spec = SPECS[POWER]
+    if (before := _current_if_any(spark, root, POWER)) is not None:
+        refresh.write_trend(before, f"{out}/daily_production_trend_by_country")
     merged = run_merge(
-        spark, _staged(spark, root, POWER), f"{out}/current", spec, scoped=True, target=_current(spark, root, POWER)
+        spark, _staged(spark, root, POWER), f"{out}/current", spec, scoped=True, target=before
     )
     return refresh.refresh_trend(spark, merged, f"{out}/daily_production_trend_by_country")
 
@@ -490,7 +505,7 @@ def refresh_daily_production_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_ingest(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    out = run_dir(spark, f"stream-ingest-{dataset}")
+    out = resumable_dir(spark, f"stream-ingest-{dataset}")
     source = stream_table(spark, root, TABLE_FILES[("responses", dataset)])
     run_to_end(stream_ingest.start(source, dataset, out, f"{out}/checkpoint"))
     return stream_ingest.read_staged(spark, out, dataset)
@@ -513,7 +528,7 @@ def stream_ingest_installed_power(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_upsert_public_power(spark: SparkSession, root: str) -> DataFrame:
     """Upsert staged production rows continuously; the newest load wins per key."""
-    out = run_dir(spark, "stream-upsert-public-power")
+    out = resumable_dir(spark, "stream-upsert-public-power")
     spec = SPECS[POWER]
     source = stream_table(spark, root, TABLE_FILES[("staging", POWER)])
     query = maintained.start_upsert(spark, source, _current(spark, root, POWER), spec, f"{out}/table", f"{out}/checkpoint")
@@ -523,7 +538,7 @@ def stream_upsert_public_power(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_production_30min(spark: SparkSession, root: str) -> DataFrame:
     """30-minute mean production per country and type over the latest staged values."""
-    out = run_dir(spark, "stream-production-30min")
+    out = resumable_dir(spark, "stream-production-30min")
     source = stream_table(spark, root, TABLE_FILES[("staging", POWER)])
     query = maintained.start_aggregate(
         spark, source, SPECS[POWER], f"{out}/latest", f"{out}/mart", maintained.production_30min_by_day,
@@ -535,7 +550,7 @@ def stream_production_30min(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_avg_price(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean price per zone over the latest staged price of each time."""
-    out = run_dir(spark, "stream-daily-avg-price")
+    out = resumable_dir(spark, "stream-daily-avg-price")
     source = stream_table(spark, root, TABLE_FILES[("staging", PRICE)])
     query = maintained.start_aggregate(
         spark, source, SPECS[PRICE], f"{out}/latest", f"{out}/mart", maintained.daily_avg_price_by_day,

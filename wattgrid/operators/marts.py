@@ -112,16 +112,17 @@ def production_30min(power: DataFrame, by_country: bool = False, seconds: int =
 def pearson(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Pearson correlation of ``x`` and ``y`` per group over complete pairs.
 
-    ``n_days`` counts the pairs. The coefficient is NULL below two pairs or when
+    ``n_days`` counts the pairs; a group without any has 0 and NULL. The coefficient is NULL below two pairs or when
     either series is constant; it never raises, because it is formed with
     ``try_divide`` from single-pass moments instead of ``corr``.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    stats = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.covar_samp(x, y).alias("_cov"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(complete, F.col(x)), F.when(complete, F.col(y))
+    stats = df.groupBy(*keys).agg(
+        F.count_if(complete).alias("n_days"),
+        F.covar_samp(a, b).alias("_cov"),
+        F.var_samp(a).alias("_vx"),
+        F.var_samp(b).alias("_vy"),
     )
     corr = F.when(
         (F.col("n_days") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),

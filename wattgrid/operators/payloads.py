@@ -20,7 +20,7 @@ JSON read would silently cast or null it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import parse_year
@@ -37,8 +37,25 @@ def _no_nulls(arr: Column) -> Column:
     return ~F.exists(arr, lambda x: x.isNull())
 
 
-def presence_reason(dataset: str) -> Column:
-    """``no_data``, ``missing_key:<key>`` or NULL, from ``status`` and ``body``."""
+def parsed(body: Column) -> Column:
+    """The body as VARIANT; NULL unless the whole of it is one valid JSON value.
+
+    The parser ignores text after the first value, so the body is parsed inside an
+    array and inside an object: trailing text can close one of them early, not both.
+    A repeated key is valid JSON and keeps its last value.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
+
+
+def presence_reason(dataset: str, v: Column | None = None) -> Column:
+    """``no_data``, ``missing_key:<key>`` or NULL, from ``status`` and ``body``.
+
+    ``v`` is the parsed body, where the caller has it already.
+    """
+    v = parsed(F.col("body")) if v is None else v
     keys = F.json_object_keys(F.col("body"))
     status = F.col("status")
     no_data = (
@@ -46,6 +63,7 @@ def presence_reason(dataset: str) -> Column:
         | (status < 200)
         | (status > 299)
         | F.col("body").isNull()
+        | v.isNull()
         | keys.isNull()
         | (F.size(keys) < 1)
     )
@@ -98,7 +116,7 @@ def labels_ok(v: Column) -> Column:
 
 def with_variant(responses: DataFrame) -> DataFrame:
     """Adds ``_v``, the body parsed once as VARIANT (NULL when not valid JSON)."""
-    return responses.withColumn("_v", F.try_parse_json(F.col("body")))
+    return responses.withColumn("_v", parsed(F.col("body")))
 
 
 def check(responses: DataFrame, dataset: str, labels: bool = True) -> DataFrame:
@@ -109,7 +127,7 @@ def check(responses: DataFrame, dataset: str, labels: bool = True) -> DataFrame:
     """
     df = with_variant(responses)
     v = F.col("_v")
-    reason = presence_reason(dataset)
+    reason = presence_reason(dataset, v)
     reason = reason.when(~type_ok(dataset, v), F.lit("bad_type"))
     if dataset == CAPACITY and labels:
         reason = reason.when(~labels_ok(v), F.lit("bad_label"))
@@ -151,11 +169,12 @@ def decode_json(responses: DataFrame, dataset: str) -> DataFrame:
     Integers read as doubles where doubles are declared.
     """
     schema = PAYLOAD_SCHEMAS[dataset]
-    parsed = F.from_json(F.col("body"), schema)
+    responses = with_variant(responses)
+    record = F.when(F.col("_v").isNotNull(), F.from_json(F.col("body"), schema))
     cols = []
     for f in schema.fields:
-        c = parsed[f.name]
+        c = record[f.name]
         if f.name == "production_types":
-            c = F.when(_series_fit(F.try_parse_json(F.col("body"))), c)
+            c = F.when(_series_fit(F.col("_v")), c)
         cols.append(c.alias(f.name))
     return responses.select("request_id", *cols)

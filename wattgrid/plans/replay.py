@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,9 @@ from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import any_null, path_exists, write_table
 
 
+PROGRESS = "step string, slice_path string, last_loaded_at timestamp, last_request_id bigint"
+
+
 def batch_rows(staged: DataFrame, spec: DatasetSpec, keys: Sequence[str]) -> DataFrame:
     """One row per batch and key: the greatest measure (NULL lowest), then smallest other columns."""
     order = [F.col(spec.measure).desc_nulls_last(), *tie_break(spec.columns, [*keys, spec.measure])]
@@ -105,11 +108,42 @@ def key_step(spec: DatasetSpec) -> Column:
 def replay(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
     """Replays all staged batches onto ``start``; resumable from ``out_dir``.
 
+    A run that finds earlier work under ``out_dir`` finishes it, then applies only the
+    batches that are newer than the last one its progress rows name, on top of the table
+    so far. Returns the final table (six columns), as written.
+    """
+    folder, later, newer = out_dir, 0, staged
+    while True:
+        start = _replay_once(spark, newer, start, spec, folder)
+        folder, later = f"{out_dir}/later-{later}", later + 1
+        if not path_exists(spark, f"{folder}/batches/_SUCCESS"):
+            newer = _after(staged, _last_applied(spark, out_dir))
+            if newer.isEmpty():
+                return start
+
+
+def _last_applied(spark: SparkSession, out_dir: str) -> Row | None:
+    """Load time (microseconds) and request id of the last batch that any progress row names."""
+    if not path_exists(spark, f"{out_dir}/progress"):
+        return None
+    rows = spark.read.schema(PROGRESS).parquet(f"{out_dir}/progress")
+    return rows.agg(F.max(F.struct(F.unix_micros("last_loaded_at").alias("at"), "last_request_id")).alias("m")).first()["m"]
+
+
+def _after(staged: DataFrame, last: Row | None) -> DataFrame:
+    if last is None or last["at"] is None:
+        return staged
+    at = F.unix_micros("loaded_at")
+    return staged.where((at > last["at"]) | ((at == last["at"]) & (F.col("request_id") > last["last_request_id"])))
+
+
+def _replay_once(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
+    """Applies one set of batches.
+
     The fold of a key only involves that key's rows, so the work is split into
     steps by the year of the key (``key_step``): each step folds every batch
     for its keys and writes its own slice of the result. The table is written
-    once in total, and a restart skips the slices already complete. Returns the
-    final table (six columns), as written.
+    once in total, and a restart skips the slices already complete.
     """
     keys, compare, assign = spec.scoped_keys, spec.scoped_compare, spec.assign
     columns = spec.columns
@@ -139,10 +173,13 @@ def replay(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: Datas
         current = start.where(F.col("step") == label).drop("step")
         folded = fold_batches(current, batch, keys, columns, compare, assign)
         folded.write.mode("overwrite").parquet(slice_path)
-        last = batch.agg(F.max(F.struct("loaded_at", "request_id")).alias("m")).collect()[0]["m"]
-        spark.createDataFrame(
-            [(label, slice_path, last["loaded_at"] if last else None, last["request_id"] if last else None)],
-            "step string, slice_path string, last_loaded_at timestamp, last_request_id bigint",
-        ).write.mode("append").parquet(f"{out_dir}/progress")
+        last = batch.agg(F.max(F.struct("loaded_at", "request_id")).alias("m"))
+        progress = last.select(
+            F.lit(label).alias("step"),
+            F.lit(slice_path).alias("slice_path"),
+            F.col("m.loaded_at").alias("last_loaded_at"),
+            F.col("m.request_id").alias("last_request_id"),
+        )
+        progress.write.mode("append").parquet(f"{out_dir.split('/later-')[0]}/progress")
     out_schema = T.StructType(list(CURRENT_SCHEMAS[spec.name].fields) + [T.StructField("step", T.StringType())])
     return spark.read.schema(out_schema).parquet(table_path).select(*columns)

@@ -8,10 +8,11 @@ WITH wind AS (
   SELECT strftime(timezone('UTC', timestamp), '%Y-%m-%d') AS date, avg(price) AS avg_price
   FROM price_current WHERE timestamp IS NOT NULL GROUP BY 1
 ), pairs AS (
-  SELECT w.production_type, w.total_net_power AS x, p.avg_price AS y
+  SELECT w.production_type, 
+         CASE WHEN p.avg_price IS NOT NULL THEN w.total_net_power END AS x,
+         CASE WHEN w.total_net_power IS NOT NULL THEN p.avg_price END AS y
   FROM wind w JOIN daily_price p ON w.date = p.date
-  WHERE w.total_net_power IS NOT NULL AND p.avg_price IS NOT NULL
 )
-SELECT production_type, count(*) AS n_days,
-       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
+SELECT production_type, count(x) AS n_days,
+       CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
 FROM pairs GROUP BY 1

@@ -11,11 +11,12 @@ WITH wind AS (
 ), zones AS (
   SELECT DISTINCT country, bzn FROM zone_map WHERE country IS NOT NULL AND bzn IS NOT NULL
 ), pairs AS (
-  SELECT w.country, z.bzn, w.production_type, w.total_net_power AS x, p.avg_price AS y
+  SELECT w.country, z.bzn, w.production_type, 
+         CASE WHEN p.avg_price IS NOT NULL THEN w.total_net_power END AS x,
+         CASE WHEN w.total_net_power IS NOT NULL THEN p.avg_price END AS y
   FROM wind w JOIN zones z ON w.country = z.country
   JOIN daily_price p ON p.bzn = z.bzn AND p.date = w.date
-  WHERE w.total_net_power IS NOT NULL AND p.avg_price IS NOT NULL
 )
-SELECT country, bzn, production_type, count(*) AS n_days,
-       CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
+SELECT country, bzn, production_type, count(x) AS n_days,
+       CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS correlation
 FROM pairs GROUP BY 1, 2, 3

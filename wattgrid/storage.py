@@ -8,10 +8,8 @@ either setting gets a fresh private folder, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from wattgrid.schemas import TABLE_SCHEMAS
 
 WAREHOUSE_CONF = "wattgrid.warehouse.dir"
+RUN_CONF = "wattgrid.run.id"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -50,6 +49,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def resumable_dir(spark: SparkSession, job: str) -> str:
+    """The folder of a job that can go on where it stopped.
+
+    The session setting ``wattgrid.run.id`` names the run to go on with; without it, every
+    run starts anew in a folder of its own.
+    """
+    run = spark.conf.get(RUN_CONF, None)
+    return f"{warehouse_dir(spark)}/{job}/run-{run}" if run else run_dir(spark, job)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -87,11 +96,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
-def is_local_path(path: str) -> bool:
-    scheme = urlparse(path).scheme
-    return scheme in ("", "file")
-
-
 def clustered(df: DataFrame, partition_by: list[str], spread_by: list[str] | None = None) -> DataFrame:
     """Range-partitions rows by their table partition, then by ``spread_by``.
 
@@ -155,20 +159,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def new_local_dir(prefix: str) -> str:
-    """A fresh private folder for a local session, created with mkdtemp."""
-    return tempfile.mkdtemp(prefix=prefix)
-
-
-def join_path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(urlparse(path).path or path, exist_ok=True)
-
-
 def any_null(columns: list[str]) -> Column:
     """True when any of ``columns`` is NULL."""
     cond = F.lit(False)

@@ -10,13 +10,13 @@ from wattgrid.schemas import TABLE_SCHEMAS
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the files of table ``name`` as they land in folder ``root``.
 
-    Files named ``<name>.parquet`` and ``<name>-*.parquet`` are picked up; new
-    files are read once each, in arrival order.
+    ``<name>.parquet`` and ``<name>-*.parquet`` are picked up, each a single file
+    or a folder of part files; new files are read once each, in arrival order.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_end(query) -> None:
