@@ -84,3 +84,19 @@ def test_correlation_keeps_types_without_a_pair(spark):
     rows = [("onshore wind", None, 1.0), ("onshore wind", 2.0, None), ("offshore wind", 1.0, 1.0), ("offshore wind", 2.0, 3.0)]
     got = wind_price_correlation(spark.createDataFrame(rows, "production_type string, total_net_power double, avg_price double"))
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == {"onshore wind": (0, None), "offshore wind": (2, 1.0)}
+
+
+def test_merges_read_only_the_touched_partitions(spark, sf0001, out, monkeypatch):
+    from wattgrid.plans import cdc
+
+    spec = SPECS[POWER]
+    cdc.write_current(read_table(spark, sf0001, "power_current"), f"{out}/current", spec)
+    staged = read_table(spark, sf0001, "power_staging").where("timestamp is not null")
+    day = staged.select(F.min(F.to_date("timestamp"))).first()[0]
+    plans = []
+    keep = cdc.merge_rows
+    monkeypatch.setattr(cdc, "merge_rows", lambda inside, *a: plans.append(inside) or keep(inside, *a))
+    run = cdc.run_merge(spark, staged.where(F.to_date("timestamp") == F.lit(day)), f"{out}/current", spec, scoped=True)
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p_day" in plan and str(day) in plan.split("PartitionFilters")[1]
+    assert run.changed in ([day], [])

@@ -60,14 +60,6 @@ def touched_partitions(
     return F.broadcast(touched)
 
 
-def outside_partitions(
-    df: DataFrame, touched: DataFrame, partition_of: Callable[[Column], Column], partition_source: str
-) -> DataFrame:
-    """Rows of ``df`` whose partition is not in ``touched``."""
-    tagged = df.withColumn("_tpart", partition_of(F.col(partition_source)))
-    return tagged.join(touched, tagged["_tpart"].eqNullSafe(touched["_part"]), "left_anti").drop("_tpart")
-
-
 def split_touched(
     target: DataFrame,
     source: DataFrame,
@@ -75,7 +67,6 @@ def split_touched(
     partition_source: str,
     max_partitions: int = MAX_BROADCAST_PARTITIONS,
 ) -> tuple[DataFrame, DataFrame] | None:
-    """See ``touched_partitions``; ``source`` may be the raw batch (same partitions as its dedup)."""
     """Splits ``target`` into rows of partitions that ``source`` touches and the rest.
 
     A partition is the value of ``partition_of(partition_source)``: a UTC day or

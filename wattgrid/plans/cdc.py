@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 
 from wattgrid.functions.time import utc_date
 from wattgrid.operators.dedup import latest_staged
-from wattgrid.operators.merge import merge_pruned, merge_rows, outside_partitions, touched_partitions
+from wattgrid.operators.merge import merge_pruned, merge_rows
 from wattgrid.schemas import CAPACITY, CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import (
-    bounded_broadcast,
+    distinct_values,
+    in_partitions,
     materialize,
     overwrite_partitions,
     path_exists,
@@ -36,7 +37,6 @@ from wattgrid.storage import (
 )
 
 CHANGED_ACTIONS = ["inserted", "updated"]
-MAX_BROADCAST_PARTITIONS = 200_000
 
 
 def partition_column(spec: DatasetSpec) -> str:
@@ -54,11 +54,16 @@ def with_partition(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.withColumn(partition_column(spec), partition_value(spec)(F.col(spec.partition_source)))
 
 
-def read_current(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
-    """Reads a current table written by this module, as its six columns."""
+def read_partitioned(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
+    """Reads a current table written by this module, with its partition column."""
     part_type = T.LongType() if spec.name == CAPACITY else T.DateType()
     schema = T.StructType(list(CURRENT_SCHEMAS[spec.name].fields)).add(partition_column(spec), part_type, True)
-    return spark.read.schema(schema).parquet(path).select(*spec.columns)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_current(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
+    """Reads a current table written by this module, as its six columns."""
+    return read_partitioned(spark, path, spec).select(*spec.columns)
 
 
 def write_current(df: DataFrame, path: str, spec: DatasetSpec) -> None:
@@ -68,11 +73,12 @@ def write_current(df: DataFrame, path: str, spec: DatasetSpec) -> None:
 
 @dataclass
 class MergeRun:
-    """Outcome of one merge: its rows with ``action``, and action counts."""
+    """Outcome of one merge: its rows with ``action``, action counts and changed partitions."""
 
     result: DataFrame
     counts: dict[str, int] = field(default_factory=dict)
     table_path: str = ""
+    changed: list = field(default_factory=list)
 
 
 def _counts(done: DataFrame) -> dict[str, int]:
@@ -82,6 +88,10 @@ def _counts(done: DataFrame) -> dict[str, int]:
     return counts
 
 
+def _changed_partitions(done: DataFrame, part: str) -> list:
+    return distinct_values(done.where(F.col("action").isin(CHANGED_ACTIONS)), part)
+
+
 def merge_keys(spec: DatasetSpec, scoped: bool) -> tuple[list[str], list[str]]:
     """Merge key and compared columns, with or without the region scope."""
     if scoped:
@@ -125,7 +135,7 @@ def run_merge(
         rows = first.select(*spec.columns).withColumn("action", F.lit("inserted"))
         done = materialize(spark, rows, f"{work}/result")
         write_current(done, table_path, spec)
-        return MergeRun(done, _counts(done), table_path)
+        return MergeRun(done, _counts(done), table_path, _changed_partitions(with_partition(done, spec), part))
 
     if source is None:
         source = latest_staged(staged, spec, keys)
@@ -137,26 +147,15 @@ def run_merge(
         )
         done = materialize(spark, merged, f"{work}/result")
         write_current(done, table_path, spec)
-        return MergeRun(done, _counts(done), table_path)
-
-    current = read_current(spark, table_path, spec)
-    to_part, source_col = partition_value(spec), spec.partition_source
-    touched = touched_partitions(staged if staged is not None else source, to_part, source_col)
-    inside = current
-    if touched is not None:
-        tagged = current.withColumn("_tpart", to_part(F.col(source_col)))
-        inside = tagged.join(touched, tagged["_tpart"].eqNullSafe(touched["_part"]), "left_semi").drop("_tpart")
+        return MergeRun(done, _counts(done), table_path, _changed_partitions(with_partition(done, spec), part))
+
+    touched = distinct_values(staged.select(partition_value(spec)(F.col(spec.partition_source)).alias(part)), part)
+    inside = read_partitioned(spark, table_path, spec).where(in_partitions(part, touched))
     merged = merge_rows(inside, source, keys, spec.columns, compare, spec.assign, null_safe)
     done = materialize(spark, with_partition(merged, spec), f"{work}/result")
-    changed_parts = done.where(F.col("action").isin(CHANGED_ACTIONS)).select(part).distinct()
-    changed_parts = bounded_broadcast(changed_parts, MAX_BROADCAST_PARTITIONS)
-    rewrite = done.join(changed_parts, done[part].eqNullSafe(changed_parts[part]), "left_semi")
-    overwrite_partitions(rewrite.drop("action"), table_path, [part], spec.keys)
-    counts = _counts(done)
-    result = done.drop(part)
-    if touched is not None:
-        # Re-read after the write-back: untouched partitions kept their files.
-        fresh = read_current(spark, table_path, spec)
-        untouched = outside_partitions(fresh, touched, to_part, source_col)
-        result = result.unionByName(untouched.withColumn("action", F.lit("retained")))
-    return MergeRun(result, counts, table_path)
+    changed = _changed_partitions(done, part)
+    overwrite_partitions(done.where(in_partitions(part, changed)).drop("action"), table_path, [part], spec.keys)
+    # Read anew after the write-back: untouched partitions kept their files.
+    untouched = read_partitioned(spark, table_path, spec).where(~in_partitions(part, touched))
+    retained = untouched.select(*spec.columns, F.lit("retained").alias("action"))
+    return MergeRun(done.drop(part).unionByName(retained), _counts(done), table_path, changed)

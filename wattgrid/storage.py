@@ -159,6 +159,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The values of a partition column, NULL included; days and years are bounded by the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: list) -> Column:
+    """Whether ``column`` has one of ``values``, as literals, which Spark prunes partitions by."""
+    inside = F.col(column).isNotNull() & F.col(column).isin([v for v in values if v is not None])
+    return F.col(column).isNull() | inside if None in values else inside
+
+
 def any_null(columns: list[str]) -> Column:
     """True when any of ``columns`` is NULL."""
     cond = F.lit(False)

@@ -26,7 +26,8 @@ from wattgrid.operators.dedup import keep_first, latest_staged_order
 from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import (
     any_null,
-    bounded_broadcast,
+    distinct_values,
+    in_partitions,
     materialize,
     overwrite_partitions,
     path_exists,
@@ -34,7 +35,6 @@ from wattgrid.storage import (
     write_table,
 )
 
-MAX_BROADCAST_DAYS = 200_000
 ORIGIN_CURRENT = "current"
 ORIGIN_STAGED = "staged"
 ORIGIN_APPENDED = "appended"
@@ -74,7 +74,7 @@ def upsert_latest(
     spec: DatasetSpec,
     keys: Sequence[str],
     append_null_keys: bool,
-) -> DataFrame:
+) -> list:
     """Applies one micro-batch; returns the touched days (``p_day``) as written."""
     columns = [*spec.columns, "loaded_at", "request_id"]
     rows = batch.select(*columns)
@@ -91,20 +91,23 @@ def upsert_latest(
 
     work = run_dir(spark, f"latest-{spec.name}") + f"/batch-{batch_id}"
     incoming = materialize(spark, incoming, f"{work}/incoming")
-    days = bounded_broadcast(incoming.select("p_day").distinct(), MAX_BROADCAST_DAYS)
+    days = distinct_values(incoming, "p_day")
 
     if path_exists(spark, path):
-        existing = read_latest(spark, path, spec)
-        existing = existing.join(days, existing["p_day"].eqNullSafe(days["p_day"]), "left_semi")
+        existing = read_latest(spark, path, spec).where(in_partitions("p_day", days))
         # A replayed batch replaces the rows it appended before.
         existing = existing.where(~((F.col("_origin") == ORIGIN_APPENDED) & (F.col("_batch") == batch_id)))
     else:
         existing = incoming.limit(0)
 
-    keep_appended = existing.where(F.col("_origin") == ORIGIN_APPENDED).unionByName(
+    # No staged row can replace these, so they stay out of the window over the keys.
+    aside = F.col("_origin") == ORIGIN_APPENDED
+    if append_null_keys:
+        aside = aside | any_null(list(keys))
+    keep_appended = existing.where(aside).unionByName(
         incoming.where(F.col("_origin") == ORIGIN_APPENDED)
     )
-    keyed = existing.where(F.col("_origin") != ORIGIN_APPENDED).unionByName(
+    keyed = existing.where(~aside).unionByName(
         incoming.where(F.col("_origin") == ORIGIN_STAGED)
     )
     w_key = Window.partitionBy(*[F.col(k) for k in keys])
@@ -121,4 +124,4 @@ def upsert_latest(
     ).drop("_has_staged", "_rank")
     new_days = materialize(spark, kept.unionByName(keep_appended), f"{work}/days")
     overwrite_partitions(new_days, path, ["p_day"], list(keys))
-    return incoming.select("p_day").distinct()
+    return days

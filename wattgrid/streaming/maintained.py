@@ -19,12 +19,9 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import interval_start
 from wattgrid.schemas import DatasetSpec
-from wattgrid.storage import bounded_broadcast, materialize, overwrite_partitions, path_exists, run_dir
+from wattgrid.storage import in_partitions, materialize, overwrite_partitions, path_exists, run_dir
 from wattgrid.streaming import latest
 
-# Largest number of touched days broadcast to select the mart rows to recompute.
-MAX_BROADCAST_DAYS = 200_000
-
 
 def start_upsert(
     spark: SparkSession,
@@ -71,9 +68,7 @@ def start_aggregate(
         days = latest.upsert_latest(spark, rows, batch_id, latest_path, spec, spec.scoped_keys, append_null_keys=False)
         if not path_exists(spark, latest_path):
             return
-        table = latest.read_latest(spark, latest_path, spec)
-        days = bounded_broadcast(days, MAX_BROADCAST_DAYS)
-        touched = table.join(days, table["p_day"].eqNullSafe(days["p_day"]), "left_semi")
+        touched = latest.read_latest(spark, latest_path, spec).where(in_partitions("p_day", days))
         fresh = materialize(spark, aggregate(touched), run_dir(spark, "mart-days") + f"/batch-{batch_id}")
         overwrite_partitions(fresh, mart_path, ["p_day"], [fresh.columns[0]])
 
