@@ -113,7 +113,13 @@ def fit(examples: DataFrame, per_language: int, filters: int = 6, epochs: int =
         F.xxhash64("text").alias("order"),
         F.substring(bytes_, start.cast("int"), F.lit(WINDOW)).alias("window"),
     )
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "window")))
+    # A share of the hash range holds about twice the rows wanted of a language, however many it
+    # has; copies of a text count once.
+    totals = rows.groupBy("lang").agg(F.count_distinct("order").alias("n"))
+    place = F.col("order") / float(1 << 64) + 0.5
+    picked = rows.join(totals, "lang").filter(place * F.col("n") < 2 * per_language)
+    picked = picked.groupBy("lang", "order").agg(F.min("window").alias("window"))
+    ranked = picked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
     found = ranked.filter(F.col("rank") <= per_language).select("lang", "window").orderBy("lang", "window").toArrow()
     if not found.num_rows:
         return None

@@ -8,7 +8,6 @@ pair within the radius is missed, and no more than a sliver of all pairs is look
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
