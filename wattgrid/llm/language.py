@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattgrid.storage import materialize, run_dir
+
 WIDTHS = (2, 3, 4)
 WINDOW = 256
 UNKNOWN = "und"
@@ -116,6 +118,8 @@ def fit(examples: DataFrame, per_language: int, filters: int = 6, epochs: int =
     # A share of the hash range holds about twice the rows wanted of a language, however many it
     # has; copies of a text count once.
     totals = rows.groupBy("lang").agg(F.count_distinct("order").alias("n"))
+    # Written first: Spark then sends these few rows to the texts, not all texts to a task a language.
+    totals = materialize(examples.sparkSession, totals, run_dir(examples.sparkSession, "languages"))
     place = F.col("order") / float(1 << 64) + 0.5
     picked = rows.join(totals, "lang").filter(place * F.col("n") < 2 * per_language)
     picked = picked.groupBy("lang", "order").agg(F.min("window").alias("window"))
