@@ -100,3 +100,13 @@ def test_merges_read_only_the_touched_partitions(spark, sf0001, out, monkeypatch
     plan = plans[0]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(p_day" in plan and str(day) in plan.split("PartitionFilters")[1]
     assert run.changed in ([day], [])
+
+
+def test_freshness_and_scoped_metrics(spark, sf0001):
+    fresh = jobs.staging_freshness(spark, sf0001)
+    latest = read_table(spark, sf0001, "price_staging").agg(F.max("loaded_at")).first()[0]
+    assert fresh.where("dataset = 'price'").agg(F.max("latest_loaded_at")).first()[0] == latest
+    assert fresh.count() == fresh.select("dataset", "scope").distinct().count() > 0
+    counts = jobs.merge_metrics_scoped(spark, sf0001).where("dataset = 'price'").collect()
+    before = read_table(spark, sf0001, "price_current").count()
+    assert len(counts) == 4 and sum(r["n"] for r in counts if r["action"] != "inserted") == before

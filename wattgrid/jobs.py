@@ -170,6 +170,35 @@ def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def merge_metrics_scoped(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per action of the three region-scoped merges (twelve rows)."""
+    parts = []
+    for dataset in (POWER, PRICE, CAPACITY):
+        spec = SPECS[dataset]
+        staged = _staged(spark, root, dataset)
+        merged = merge_pruned(
+            _current(spark, root, dataset), latest_staged(staged, spec, spec.scoped_keys), spec.scoped_keys, spec.columns,
+            spec.scoped_compare, spec.assign, False, partition_value(spec), spec.partition_source, touch_rows=staged,
+        )
+        parts.append(action_counts(merged, dataset))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def staging_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest fetch and latest staging load of every country or zone, to spot stale feeds."""
+    parts = []
+    for dataset in DATASETS:
+        scope = F.col("bzn" if dataset == PRICE else "country").alias("scope")
+        never = F.lit(None).cast("timestamp")
+        fetched = _responses(spark, root, dataset).select(scope, "fetched_at", never.alias("loaded_at"))
+        loaded = _staged(spark, root, dataset).select(scope, never.alias("fetched_at"), "loaded_at")
+        parts.append(fetched.unionByName(loaded).select(F.lit(dataset).alias("dataset"), "*"))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("dataset", "scope").agg(
+        F.max("fetched_at").alias("latest_fetched_at"), F.max("loaded_at").alias("latest_loaded_at")
+    )
+
+
 def upsert_all_public_power(spark: SparkSession, root: str) -> DataFrame:
     """Unconditional upsert on (timestamp, production_type); written back as the table."""
     spec = SPECS[POWER]
