@@ -54,7 +54,24 @@ def interval_start(c: Column | str, seconds: int = 1800) -> Column:
 def parse_year(c: Column | str) -> Column:
     """A plain decimal integer label (optional minus sign) to BIGINT; anything else NULL."""
     label = _col(c)
-    return F.when(label.rlike(r"^-?[0-9]+$"), label.try_cast("bigint"))
+    return F.when(label.rlike(r"^-?[0-9]+\z"), label.try_cast("bigint"))
+
+
+# Form of a time label, and what completes it to the first day of its period.
+PERIOD_LABELS = {
+    "yearly": (r"^[0-9]{4}\z", "-01-01"),
+    "monthly": (r"^[0-9]{4}-[0-9]{2}\z", "-01"),
+    "daily": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", ""),
+}
+
+
+def period_start(label: Column | str, time_step: Column | str) -> Column:
+    """First day of the year, month or day that a label names; NULL when it names none."""
+    start = F.lit(None).cast("date")
+    for step, (form, rest) in PERIOD_LABELS.items():
+        fits = (_col(time_step) == step) & _col(label).rlike(form)
+        start = F.when(fits, F.concat(_col(label), F.lit(rest)).try_cast("date")).otherwise(start)
+    return start
 
 
 def month_start(c: Column | str, fmt: str = "yyyy-MM") -> Column:

@@ -14,11 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import marts, model, monitors, payloads, reports, unnest
+from wattgrid.operators import gaps, history, marts, model, monitors, payloads, reports, unnest, yields
+from wattgrid.operators.checks import failed_checks
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
 from wattgrid.operators.requests import plan_requests
-from wattgrid.plans import ingest, refresh, replay
+from wattgrid.plans import ingest, refresh, replay, star
+from wattgrid.sources.views import sql_over_views
 from wattgrid.streaming import ingest as stream_ingest
 from wattgrid.streaming import maintained
 from wattgrid.streaming.sources import run_to_end, stream_table
@@ -319,6 +321,42 @@ def preview_rows(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return reports.preview_rows(_staged(spark, root, POWER), n)
 
 
+SUMMARY_REPORTS = """
+SELECT 'average_value' AS report, production_type AS label, avg(value) AS value FROM public_power GROUP BY production_type
+UNION ALL
+SELECT 'max_price', NULL, max(price) FROM price
+UNION ALL
+SELECT 'total_power', CAST(year AS STRING), sum(installed_power) FROM installed_power GROUP BY year
+"""
+
+
+def data_reports(spark: SparkSession, root: str, query: str = SUMMARY_REPORTS) -> DataFrame:
+    """Summary reports in SQL, or a ``query`` of your own, over the tables as session views.
+
+    The views stay: current tables as ``public_power``, ``price`` and ``installed_power``,
+    staged ones with the prefix ``stg_``.
+    """
+    views = {d: _current(spark, root, d) for d in DATASETS}
+    return sql_over_views(spark, views | {f"stg_{d}": _staged(spark, root, d) for d in DATASETS}, query)
+
+
+def capture_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price that each production type earned in its zone, beside the plain mean price."""
+    power, price = _current(spark, root, POWER), _current(spark, root, PRICE)
+    return yields.capture_prices(power, price, read_table(spark, root, "zone_map"))
+
+
+def capacity_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly use of the installed capacity per country and production type."""
+    return yields.capacity_factors(_current(spark, root, POWER), _current(spark, root, CAPACITY))
+
+
+def star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Dimensional model of the current tables; returns the production facts with their dimensions."""
+    tables = [_current(spark, root, d) for d in DATASETS]
+    return star.build(spark, *tables, read_table(spark, root, "zone_map"), run_dir(spark, "star-schema"))
+
+
 def daily_avg_price_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Mean day-ahead price and price count per zone and UTC day."""
     return reports.daily_avg_price_by_zone(_current(spark, root, PRICE))
@@ -337,7 +375,17 @@ def approx_distinct_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return monitors.approx_distinct_timestamps(_staged(spark, root, POWER))
 
 
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows of each country or zone that fail each quality check."""
+    types = _current(spark, root, POWER)
+    parts = [failed_checks(_staged(spark, root, d), SPECS[d], types) for d in DATASETS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
 
+def power_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each staged production value with its time of validity, written as a table."""
+    versions = history.revision_history(_staged(spark, root, POWER), SPECS[POWER])
+    return materialize(spark, versions, run_dir(spark, "revision-history") + "/public_power")
 
 
 # ---------------------------------------------------------------- ingest
@@ -371,6 +419,12 @@ def ingest_installed_power(spark: SparkSession, root: str) -> DataFrame:
     return _run_ingest(spark, root, CAPACITY)
 
 
+def ingest_capacity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Stage yearly, monthly and daily capacity responses under the first day of each period."""
+    out = run_dir(spark, "ingest-capacity-periods")
+    return ingest.run_period_ingest(spark, _responses(spark, root, CAPACITY), f"{out}/staging", f"{out}/quarantine")
+
+
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Presence checks of every landed response of the three datasets."""
     parts = []
@@ -477,6 +531,12 @@ def build_requests(
     return plan_requests(read_table(spark, root, "zone_map"), first_day, last_day, window_days)
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that fill the days with incomplete production or prices."""
+    power, price = _current(spark, root, POWER), _current(spark, root, PRICE)
+    return gaps.refetch_plan(power, price, read_table(spark, root, "zone_map"))
+
+
 def _replay(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     out = resumable_dir(spark, f"replay-{dataset}")
     return replay.replay(spark, _staged(spark, root, dataset), _current(spark, root, dataset), SPECS[dataset], out)

@@ -10,7 +10,8 @@ A response is checked in this order; the first failing check gives its reason:
    type (axis elements must be integers, capacity labels text, measures
    numbers or null, and every series an object with a text ``name`` and a
    numeric ``data`` array);
-4. ``bad_label`` (capacity only): a time label is not a plain decimal integer.
+4. ``bad_label`` (capacity only): a time label is not a plain decimal integer or, where
+   periods are staged, does not name a period of the requested time step.
 
 Steps 1-2 are the presence checks of ``validate``; ``gate`` adds 3-4. The body
 is parsed once into a VARIANT; ``schema_of_variant`` states the exact JSON type
@@ -20,17 +21,18 @@ JSON read would silently cast or null it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.functions.time import parse_year
+from wattgrid.functions.time import parse_year, period_start
 from wattgrid.schemas import CAPACITY, PAYLOAD_SCHEMAS, POWER, PRICE, REQUIRED_KEYS
 
 # JSON type summaries (schema_of_variant) accepted for each kind of array.
 NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)>$"
 INTEGER_ARRAY = r"^ARRAY<(BIGINT|VOID)>$"
 TEXT_ARRAY = r"^ARRAY<(STRING|VOID)>$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
 
 
 def _no_nulls(arr: Column) -> Column:
@@ -114,23 +116,31 @@ def labels_ok(v: Column) -> Column:
     return F.coalesce(F.forall(labels, lambda x: parse_year(x).isNotNull()), F.lit(False))
 
 
+def periods_ok(v: Column) -> Column:
+    """Whether every capacity time label names a real period of the request's ``time_step``."""
+    labels = F.try_variant_get(v, "$.time", "array<string>")
+    return F.coalesce(F.forall(labels, lambda x: period_start(x, "time_step").isNotNull()), F.lit(False))
+
+
 def with_variant(responses: DataFrame) -> DataFrame:
     """Adds ``_v``, the body parsed once as VARIANT (NULL when not valid JSON)."""
     return responses.withColumn("_v", parsed(F.col("body")))
 
 
-def check(responses: DataFrame, dataset: str, labels: bool = True) -> DataFrame:
+def check(
+    responses: DataFrame, dataset: str, labels: Callable[[Column], Column] | None = labels_ok
+) -> DataFrame:
     """Adds ``reason`` (NULL when accepted) and ``_v`` (the parsed body).
 
-    ``labels=False`` skips the integer-label rule for capacity, for monthly
-    responses whose labels are months.
+    ``labels`` is the rule for the time labels of capacity: integers by default,
+    ``periods_ok`` for periods of any time step, None for no rule.
     """
     df = with_variant(responses)
     v = F.col("_v")
     reason = presence_reason(dataset, v)
     reason = reason.when(~type_ok(dataset, v), F.lit("bad_type"))
     if dataset == CAPACITY and labels:
-        reason = reason.when(~labels_ok(v), F.lit("bad_label"))
+        reason = reason.when(~labels(v), F.lit("bad_label"))
     return df.withColumn("reason", reason)
 
 
