@@ -1,11 +1,13 @@
 """Jobs that go on after a stop, an outage or without part of their input. Responses are made up."""
 
+import glob
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from wattgrid import jobs
+from wattgrid import jobs, storage
 from wattgrid.operators.marts import wind_price_correlation
 from wattgrid.operators.payloads import check
 from wattgrid.plans.backfill import backfill
@@ -110,3 +112,25 @@ def test_freshness_and_scoped_metrics(spark, sf0001):
     counts = jobs.merge_metrics_scoped(spark, sf0001).where("dataset = 'price'").collect()
     before = read_table(spark, sf0001, "price_current").count()
     assert len(counts) == 4 and sum(r["n"] for r in counts if r["action"] != "inserted") == before
+
+
+def test_a_merge_first_repeats_a_write_back_that_was_cut_short(spark, odd, out, monkeypatch):
+    from wattgrid.plans.cdc import read_current, run_merge, write_current
+
+    spec, staged = SPECS[PRICE], read_table(spark, odd, "price_staging")
+    for name in ("stopped", "whole"):
+        write_current(read_table(spark, odd, "price_current"), f"{out}/{name}", spec)
+    run_merge(spark, staged, f"{out}/whole", spec, scoped=True)
+
+    def stop(df, path, partition_by, spread_by):
+        replaced = {f"{path}/p_day={r[0]}" for r in df.select("p_day").distinct().collect()}
+        shutil.rmtree(min(replaced & set(glob.glob(f"{path}/*"))))  # gone, and its successor not yet in place
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "_write_partitions", stop)
+        run_merge(spark, staged, f"{out}/stopped", spec, scoped=True)
+    again = run_merge(spark, staged.limit(0), f"{out}/stopped", spec, scoped=True)
+    assert again.counts["inserted"] == again.counts["updated"] == 0
+    got, whole = (read_current(spark, f"{out}/{name}", spec) for name in ("stopped", "whole"))
+    assert got.count() > 0 and got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()

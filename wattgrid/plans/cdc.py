@@ -9,8 +9,8 @@ partitions that received an insert or an update, with dynamic partition
 overwrite. Everything else on disk stays as it was.
 
 Parquet has no multi-partition transaction: the job assumes one writer per
-table, and the materialized merge result under the run folder lets a failed
-write-back be repeated.
+table. If a write-back is cut short, the next merge first repeats it from the
+materialized merge result under the run folder.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from wattgrid.operators.merge import merge_pruned, merge_rows
 from wattgrid.schemas import CAPACITY, CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import (
     distinct_values,
+    finish_overwrite,
     in_partitions,
     materialize,
     overwrite_partitions,
@@ -130,6 +131,8 @@ def run_merge(
     work = run_dir(spark, f"merge-{spec.name}")
     part = partition_column(spec)
 
+    if target is None:
+        finish_overwrite(spark, table_path)
     if target is None and not path_exists(spark, table_path):
         first = source if source is not None else initial_rows(staged, spec, scoped)
         rows = first.select(*spec.columns).withColumn("action", F.lit("inserted"))
@@ -154,7 +157,8 @@ def run_merge(
     merged = merge_rows(inside, source, keys, spec.columns, compare, spec.assign, null_safe)
     done = materialize(spark, with_partition(merged, spec), f"{work}/result")
     changed = _changed_partitions(done, part)
-    overwrite_partitions(done.where(in_partitions(part, changed)).drop("action"), table_path, [part], spec.keys)
+    rows = done.where(in_partitions(part, changed)).drop("action")
+    overwrite_partitions(rows, f"{work}/result", table_path, [part], spec.keys)
     # Read anew after the write-back: untouched partitions kept their files.
     untouched = read_partitioned(spark, table_path, spec).where(~in_partitions(part, touched))
     retained = untouched.select(*spec.columns, F.lit("retained").alias("action"))

@@ -126,15 +126,15 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: list[str], spread_by: list[str] | None = None
-) -> None:
-    """Replaces only the partitions of ``path`` that hold rows of ``df``.
+PENDING_SCHEMA = "saved string, columns array<string>, partition_by array<string>, spread_by array<string>"
 
-    Other partitions stay as they are (dynamic partition overwrite). ``df`` must
-    carry every row of each partition it touches, and must not be lazily read
-    from ``path`` itself: materialize it first.
-    """
+
+def _note_pending(spark: SparkSession, path: str, write: list[tuple]) -> None:
+    """Replaces the note beside a table on the write-back that is under way, if any."""
+    spark.createDataFrame(write, PENDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}-pending")
+
+
+def _write_partitions(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str]) -> None:
     (
         clustered(df, partition_by, spread_by)
         .write.mode("overwrite")
@@ -144,6 +144,35 @@ def overwrite_partitions(
     )
 
 
+def overwrite_partitions(
+    df: DataFrame, saved: str, path: str, partition_by: list[str], spread_by: list[str] | None = None
+) -> None:
+    """Replaces only the partitions of ``path`` that hold rows of ``df``.
+
+    Other partitions stay as they are (dynamic partition overwrite). ``df`` carries every row
+    of each partition it touches and was read from the table written at ``saved``, which may
+    hold more whole partitions. A note beside the table names ``saved`` until all is in place,
+    so that ``finish_overwrite`` can repeat a write that was cut short.
+    """
+    spark = df.sparkSession
+    spread_by = spread_by or []
+    _note_pending(spark, path, [(saved, df.columns, partition_by, spread_by)])
+    _write_partitions(df, path, partition_by, spread_by)
+    _note_pending(spark, path, [])
+
+
+def finish_overwrite(spark: SparkSession, path: str) -> None:
+    """Repeats the last partition write-back of ``path`` if it was cut short.
+
+    Only the table's one writer may call this, before it reads the table.
+    """
+    if not path_exists(spark, f"{path}-pending"):
+        return
+    for write in spark.read.schema(PENDING_SCHEMA).parquet(f"{path}-pending").collect():  # one row at most
+        _write_partitions(spark.read.parquet(write.saved).select(write.columns), path, write.partition_by, write.spread_by)
+        _note_pending(spark, path, [])
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows, counting no further than that."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -29,6 +29,7 @@ from wattgrid.storage import (
     distinct_values,
     in_partitions,
     materialize,
+    finish_overwrite,
     overwrite_partitions,
     path_exists,
     run_dir,
@@ -93,6 +94,7 @@ def upsert_latest(
     incoming = materialize(spark, incoming, f"{work}/incoming")
     days = distinct_values(incoming, "p_day")
 
+    finish_overwrite(spark, path)
     if path_exists(spark, path):
         existing = read_latest(spark, path, spec).where(in_partitions("p_day", days))
         # A replayed batch replaces the rows it appended before.
@@ -123,5 +125,5 @@ def upsert_latest(
         ((F.col("_origin") == ORIGIN_CURRENT) & ~F.col("_has_staged")) | (F.col("_rank") == 1)
     ).drop("_has_staged", "_rank")
     new_days = materialize(spark, kept.unionByName(keep_appended), f"{work}/days")
-    overwrite_partitions(new_days, path, ["p_day"], list(keys))
+    overwrite_partitions(new_days, f"{work}/days", path, ["p_day"], list(keys))
     return days

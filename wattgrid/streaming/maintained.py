@@ -69,8 +69,9 @@ def start_aggregate(
         if not path_exists(spark, latest_path):
             return
         touched = latest.read_latest(spark, latest_path, spec).where(in_partitions("p_day", days))
-        fresh = materialize(spark, aggregate(touched), run_dir(spark, "mart-days") + f"/batch-{batch_id}")
-        overwrite_partitions(fresh, mart_path, ["p_day"], [fresh.columns[0]])
+        saved = run_dir(spark, "mart-days") + f"/batch-{batch_id}"
+        fresh = materialize(spark, aggregate(touched), saved)
+        overwrite_partitions(fresh, saved, mart_path, ["p_day"], [fresh.columns[0]])
 
     return (
         staged.writeStream.foreachBatch(apply)
