@@ -10,7 +10,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from wattgrid.operators import model
+from wattgrid.operators import marts, model
+from wattgrid.storage import read_table
 
 
 def test_flags_injected_drops_on_held_out_days(spark):
@@ -39,3 +40,18 @@ def test_flags_injected_drops_on_held_out_days(spark):
     assert positives > 50
     assert tp / positives >= 0.9
     assert tp / max(tp + fp, 1) >= 0.9
+
+
+def test_finds_made_up_outages_in_stored_production(spark, sf001):
+    """Every later interval with an expected output is scored as it is, and as if the plants stood still."""
+    production = marts.production_30min(read_table(spark, sf001, "power_current"), by_country=True)
+    split = F.lit(dt.datetime(2024, 1, 1))
+    profile = model.fit(production.where(F.col("interval_start") < split)).cache()
+    later = production.where(F.col("interval_start") >= split)
+
+    def flagged(intervals):
+        scored = model.score(intervals, profile).where("expected_production > 0 and z_score is not null")
+        return scored.agg(F.avg(F.col("underperforming").cast("int"))).first()[0]
+
+    assert flagged(later) < 0.05
+    assert flagged(later.withColumn("avg_production", F.lit(0.0))) > 0.7
