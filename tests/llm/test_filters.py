@@ -93,6 +93,15 @@ def test_lines_of_one_site_go(spark):
     assert len(got) == len(data) and drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_turn_a_text_into_boilerplate(spark):
+    copied = "a story told once\nand copied often"
+    data = [(i, f"Menu\nbody {i}" + "\na saying" * (i < 6), "s") for i in range(200)]
+    data += [(1000 + i, copied + "\n" * (i % 3), "s") for i in range(60)]
+    got = {r["doc_id"]: r for r in drop_boilerplate(spark.createDataFrame(data, "doc_id long, text string, source string")).collect()}
+    assert all(got[d[0]]["text"] == d[1] for d in data[200:])
+    assert got[3]["text"] == "body 3\na saying" and got[9]["text"] == "body 9"
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     data = rows([*TEXTS, *("w" * (i * 37 % 500) for i in range(400))])
     got = balanced_shards(spark.createDataFrame(data, SCHEMA), 4).collect()

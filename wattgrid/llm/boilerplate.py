@@ -17,11 +17,15 @@ def _keys(text: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, host: Column, text: Column, max_share: float, min_pages: int) -> DataFrame:
     """Per host the hashes of its boilerplate lines: ``host``, ``boilerplate`` (array of long).
 
-    A line is boilerplate if it stands on at least ``min_pages`` pages of the host and on more
-    than ``max_share`` of them. A host of pages with n lines on average thus has at most
+    A line is boilerplate if it stands on at least ``min_pages`` different pages of the host and
+    on more than ``max_share`` of them. A host of pages with n lines on average thus has at most
     n / ``max_share`` such lines, however many pages it has.
+
+    Pages of the same lines are one page: copies show that a text was repeated, not that its
+    lines belong to the site.
     """
-    pages = docs.select(host.alias("host"), F.array_distinct(_keys(text)).alias("keys"))
+    keys = F.array_sort(F.array_distinct(F.array_remove(_keys(text), F.xxhash64(F.lit("")))))
+    pages = docs.select(host.alias("host"), keys.alias("keys")).distinct()
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     found = (
         pages.select("host", F.explode("keys").alias("key"))
@@ -41,7 +45,7 @@ def drop_boilerplate(
     docs: DataFrame,
     host_col: str = "source",
     text_col: str = "text",
-    max_share: float = 0.02,
+    max_share: float = 0.05,
     min_pages: int = 5,
 ) -> DataFrame:
     """Every document without its site's boilerplate lines.
@@ -51,7 +55,7 @@ def drop_boilerplate(
 
     Lines are compared with outer blanks trimmed; blank lines are never dropped. Documents
     without a host form one site. A NULL text stays NULL, a text of boilerplate only becomes
-    empty. Repeated rows count as pages of their own and stay.
+    empty. Copies of a page count as one page, and all stay.
     """
     spark = docs.sparkSession
     host, text = F.coalesce(docs[host_col].cast("string"), F.lit("")), docs[text_col]
