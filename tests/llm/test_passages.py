@@ -69,6 +69,16 @@ def test_an_item_leaked_everywhere_is_still_found(spark):
     assert benchmark_passages(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).count() == 50
 
 
+def test_one_intact_seed_is_enough_however_common(spark):
+    item = [f"w{i}" for i in range(20)]
+    edited = " ".join("new" if i in (3, 7, 11, 16) else w for i, w in enumerate(item))
+    data = [*((i, f"copy {i} {edited}") for i in range(30)), (30, "just w12 w13 w14 w15 here"), (31, "so what is this then")]
+    docs = spark.createDataFrame([(*d, "", 0) for d in data], DOCS)
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "What is this then?")], "item_id int, text string")
+    got = {(r["id"], r["item"]): r["score"] for r in benchmark_passages(docs, bench).collect()}
+    assert got == {**{(i, 1): 0.7 for i in range(30)}, (31, 2): 1.0}
+
+
 def test_license_notices(spark):
     data = [
         (1, "Words before.\nReleased under the MIT License.\nWords after."),

@@ -1,13 +1,13 @@
 """Benchmark passages in training documents, edited and paraphrased copies included.
 
-Word n-grams of the test items are the seeds. Documents that contain one are joined to the
-item there, unless the seed is a common phrase, and Smith-Waterman alignment scores how much
-of the item the passage repeats.
+Word n-grams of the test items are the seeds. Where a document contains one, Smith-Waterman
+alignment scores how much of the item the passage repeats. Only passages that share too few
+words with the item to reach the score in any order are left out before.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,9 +24,10 @@ from wattgrid.storage import materialize, run_dir
 BLOCK_BYTES = 8_000_000
 
 
-def _passages(items: list[tuple[object, str]], n: int, schema: pa.Schema):
-    """Finds the regions of documents around seeds of ``items``."""
+def _passages(items: list[tuple[object, str]], n: int, min_score: float, schema: pa.Schema):
+    """Finds the regions of documents around seeds of ``items`` that can reach ``min_score``."""
     found = [(key, plain_words(text)) for key, text in items]
+    counts = [Counter(words) for _, words in found]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
@@ -45,9 +46,11 @@ def _passages(items: list[tuple[object, str]], n: int, schema: pa.Schema):
                             places[k].append((at, ref))
                 for k, hits in places.items():
                     key, item = found[k]
-                    for start, end, refs in regions(hits, len(item)):
-                        names = [" ".join(item[r : r + n]) for r in sorted(set(refs))]
-                        rows.append((doc.as_py(), key, names, start, " ".join(words[start:end]), " ".join(item)))
+                    for start, end, _ in regions(hits, len(item)):
+                        # An alignment matches no more words than both sides have in common.
+                        shared = (Counter(words[start:end]) & counts[k]).total()
+                        if shared >= min_score * len(item):
+                            rows.append((doc.as_py(), key, start, " ".join(words[start:end]), " ".join(item)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema
@@ -58,7 +61,9 @@ def _passages(items: list[tuple[object, str]], n: int, schema: pa.Schema):
 
 @F.arrow_udf(StructType().add("score", "double").add("start", "long").add("end", "long"))
 def _aligned(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [local_alignment(a.as_py().split(), b.as_py().split()) for a, b in zip(items, passages)]
+    pairs = [(a.as_py(), b.as_py()) for a, b in zip(items, passages)]
+    once = {pair: local_alignment(pair[0].split(), pair[1].split()) for pair in set(pairs)}
+    found = [once[pair] for pair in pairs]
     lengths = [max(1, a.as_py().count(" ") + 1) * MATCH for a in items]
     return pa.StructArray.from_arrays(
         [
@@ -75,7 +80,6 @@ def benchmark_passages(
     benchmark: DataFrame,
     n: int = 4,
     min_score: float = 0.5,
-    max_background: float = 0.001,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -85,9 +89,8 @@ def benchmark_passages(
     Returns ``id``, ``item``, ``score`` (1: the whole item, unchanged), ``start_word``, ``end_word``
     (positions among the document's words) and ``passage``; only rows of at least ``min_score``.
 
-    A seed is common, and doesn't start an alignment on its own, if it stands alone in more than
-    ``max_background`` of the documents. Copies repeat many seeds in one place, so an item that
-    leaked into many documents doesn't turn its own seeds common.
+    One intact seed is enough, however many documents have it: a passage's result depends on
+    nothing but the passage and the item.
 
     Words are compared without punctuation and capitals. NULL or empty documents and items have
     no passages; items of fewer than ``n`` words can't be told from ordinary text and are never
@@ -100,23 +103,18 @@ def benchmark_passages(
     blocks = 1 + size // BLOCK_BYTES
     pairs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("t"))
     ddl = f"id {pairs.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, "
-    ddl += "seeds array<string>, first long, passage string, reference string"
+    ddl += "first long, passage string, reference string"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     hits = []
     for k in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("item", "t"), F.lit(blocks)) == k).collect()
-        found = pairs.mapInArrow(_passages([tuple(r) for r in block], n, schema), ddl)
+        found = pairs.mapInArrow(_passages([tuple(r) for r in block], n, min_score, schema), ddl)
         hits.append(materialize(spark, found, f"{folder}/hits-{k}"))
     hits = reduce(DataFrame.union, hits)
 
-    most = max_background * docs.count()
-    alone = hits.filter(F.size("seeds") == 1).groupBy(F.col("seeds")[0].alias("seed")).agg(F.count("*").alias("n"))
-    common = materialize(spark, alone.filter(F.col("n") > most), f"{folder}/common")
-    single = hits.filter(F.size("seeds") == 1).join(common, F.col("seeds")[0] == F.col("seed"), "left_anti")
-    candidates = hits.filter(F.size("seeds") > 1).union(single)
     return (
-        candidates.withColumn("a", _aligned("reference", "passage"))
+        hits.withColumn("a", _aligned("reference", "passage"))
         .filter(F.col("a.score") >= min_score)
         .select(
             "id",
