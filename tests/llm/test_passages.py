@@ -79,6 +79,14 @@ def test_one_intact_seed_is_enough_however_common(spark):
     assert got == {**{(i, 1): 0.7 for i in range(30)}, (31, 2): 1.0}
 
 
+def test_a_long_part_of_a_long_item_is_found(spark):
+    item, rest = [f"w{i}" for i in range(300)], " ".join(f"x{i}" for i in range(200))
+    data = [(1, f"{rest} {' '.join(item[90:230])} {rest}"), (2, f"{rest} {' '.join(item[90:115])} {rest}")]
+    docs = spark.createDataFrame([(*d, "", 0) for d in data], DOCS)
+    got = benchmark_passages(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    assert [(r["id"], r["score"], r["start_word"], r["end_word"]) for r in got] == [(1, 140 / 300, 200, 340)]
+
+
 def test_license_notices(spark):
     data = [
         (1, "Words before.\nReleased under the MIT License.\nWords after."),

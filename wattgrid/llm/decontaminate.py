@@ -22,10 +22,12 @@ from wattgrid.storage import materialize, run_dir
 
 #: Bytes of test items that tasks hold at a time; larger benchmarks are searched for in blocks.
 BLOCK_BYTES = 8_000_000
+#: How much more an edit costs in a part of an item than in the whole: two matched words.
+STRICT = 4
 
 
-def _passages(items: list[tuple[object, str]], n: int, min_score: float, schema: pa.Schema):
-    """Finds the regions of documents around seeds of ``items`` that can reach ``min_score``."""
+def _passages(items: list[tuple[object, str]], n: int, min_score: float, min_part: int, schema: pa.Schema):
+    """Finds the regions of documents around seeds of ``items`` that can reach ``min_score`` or ``min_part``."""
     found = [(key, plain_words(text)) for key, text in items]
     counts = [Counter(words) for _, words in found]
 
@@ -49,7 +51,7 @@ def _passages(items: list[tuple[object, str]], n: int, min_score: float, schema:
                     for start, end, _ in regions(hits, len(item)):
                         # An alignment matches no more words than both sides have in common.
                         shared = (Counter(words[start:end]) & counts[k]).total()
-                        if shared >= min_score * len(item):
+                        if shared >= min(min_score * len(item), min_part):
                             rows.append((doc.as_py(), key, start, " ".join(words[start:end]), " ".join(item)))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays(
@@ -59,20 +61,28 @@ def _passages(items: list[tuple[object, str]], n: int, min_score: float, schema:
     return search
 
 
-@F.arrow_udf(StructType().add("score", "double").add("start", "long").add("end", "long"))
-def _aligned(items: pa.Array, passages: pa.Array) -> pa.Array:
-    pairs = [(a.as_py(), b.as_py()) for a, b in zip(items, passages)]
-    once = {pair: local_alignment(pair[0].split(), pair[1].split()) for pair in set(pairs)}
-    found = [once[pair] for pair in pairs]
-    lengths = [max(1, a.as_py().count(" ") + 1) * MATCH for a in items]
-    return pa.StructArray.from_arrays(
-        [
-            pa.array([s / n for (s, _, _), n in zip(found, lengths)], pa.float64()),
-            pa.array([x[1] for x in found], pa.int64()),
-            pa.array([x[2] for x in found], pa.int64()),
-        ],
-        names=["score", "start", "end"],
-    )
+def _aligned(min_score: float, min_part: int):
+    """The score of a passage and its place there; a NULL score if it copies too little of the item."""
+
+    def align(item: list[str], passage: list[str]) -> tuple[float | None, int, int]:
+        score, start, end = local_alignment(item, passage)
+        if score < min_score * len(item) * MATCH:
+            score, start, end = local_alignment(item, passage, STRICT) if score >= min_part * MATCH else (0.0, 0, 0)
+            if score < min_part * MATCH:
+                return None, 0, 0
+        return score / (len(item) * MATCH), start, end
+
+    @F.arrow_udf(StructType().add("score", "double").add("start", "long").add("end", "long"))
+    def of_batch(items: pa.Array, passages: pa.Array) -> pa.Array:
+        pairs = [(a.as_py(), b.as_py()) for a, b in zip(items, passages)]
+        once = {pair: align(pair[0].split(), pair[1].split()) for pair in set(pairs)}
+        columns = zip(*(once[pair] for pair in pairs)) if pairs else [[]] * 3
+        return pa.StructArray.from_arrays(
+            [pa.array(list(c), t) for c, t in zip(columns, (pa.float64(), pa.int64(), pa.int64()))],
+            names=["score", "start", "end"],
+        )
+
+    return of_batch
 
 
 def benchmark_passages(
@@ -80,6 +90,7 @@ def benchmark_passages(
     benchmark: DataFrame,
     n: int = 4,
     min_score: float = 0.5,
+    min_part: int = 30,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -87,7 +98,8 @@ def benchmark_passages(
     """Passages of ``docs`` that copy an item of ``benchmark`` (columns ``item_col``, ``text``).
 
     Returns ``id``, ``item``, ``score`` (1: the whole item, unchanged), ``start_word``, ``end_word``
-    (positions among the document's words) and ``passage``; only rows of at least ``min_score``.
+    (positions among the document's words) and ``passage``; only rows of at least ``min_score``, or
+    that copy a part of at least ``min_part`` words, less two for each edit, of a longer item.
 
     One intact seed is enough, however many documents have it: a passage's result depends on
     nothing but the passage and the item.
@@ -109,13 +121,13 @@ def benchmark_passages(
     hits = []
     for k in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("item", "t"), F.lit(blocks)) == k).collect()
-        found = pairs.mapInArrow(_passages([tuple(r) for r in block], n, min_score, schema), ddl)
+        found = pairs.mapInArrow(_passages([tuple(r) for r in block], n, min_score, min_part, schema), ddl)
         hits.append(materialize(spark, found, f"{folder}/hits-{k}"))
     hits = reduce(DataFrame.union, hits)
 
     return (
-        hits.withColumn("a", _aligned("reference", "passage"))
-        .filter(F.col("a.score") >= min_score)
+        hits.withColumn("a", _aligned(min_score, min_part)("reference", "passage"))
+        .filter("a.score is not null")
         .select(
             "id",
             "item",

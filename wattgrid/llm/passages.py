@@ -42,13 +42,14 @@ def _codes(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([code[w] for w in a], np.int64), np.array([code[w] for w in b], np.int64)
 
 
-def _best_end(a: np.ndarray, b: np.ndarray) -> tuple[float, int, int]:
+def _best_end(a: np.ndarray, b: np.ndarray, strict: float) -> tuple[float, int, int]:
     """Smith-Waterman score and where the best alignment ends in ``a`` and ``b`` (exclusive)."""
-    slope = GAP * np.arange(len(b) + 1)
+    gap, mismatch = strict * GAP, strict * MISMATCH
+    slope = gap * np.arange(len(b) + 1)
     row, best = np.zeros(len(b) + 1), (0.0, 0, 0)
     for i, word in enumerate(a, 1):
-        new = np.maximum(row - GAP, 0)
-        np.maximum(new[1:], row[:-1] + np.where(b == word, MATCH, -MISMATCH), out=new[1:])
+        new = np.maximum(row - gap, 0)
+        np.maximum(new[1:], row[:-1] + np.where(b == word, MATCH, -mismatch), out=new[1:])
         row = np.maximum.accumulate(new + slope) - slope  # gaps along the row
         j = int(row.argmax())
         if row[j] > best[0]:
@@ -56,13 +57,16 @@ def _best_end(a: np.ndarray, b: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def local_alignment(a: list[str], b: list[str]) -> tuple[float, int, int]:
-    """Smith-Waterman of ``a`` against ``b``: score, and the span of the best match in ``b``."""
+def local_alignment(a: list[str], b: list[str], strict: float = 1) -> tuple[float, int, int]:
+    """Smith-Waterman of ``a`` against ``b``: score, and the span of the best match in ``b``.
+
+    Edits cost ``strict`` times as much as usual.
+    """
     x, y = _codes(a, b)
-    score, i, j = _best_end(x, y)
+    score, i, j = _best_end(x, y, strict)
     if not score:
         return 0.0, 0, 0
-    _, _, back = _best_end(x[:i][::-1], y[:j][::-1])
+    _, _, back = _best_end(x[:i][::-1], y[:j][::-1], strict)
     return score, j - back, j
 
 
