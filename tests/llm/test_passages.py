@@ -124,7 +124,7 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["Some words, it's 12 of them… é中\U0001f600\n\n  x", None, "", "word " * 5000, " " * 3000, "a" * 4000, "same", "same"]
+    texts = ["Some words, it's 12 of them… é中\U0001f600\n\n  x", None, "", "word " * 5000, " " * 3000, "a" * 4000, "same", "same", "one <|endoftext|>\n<|endoftext|><|endoftext| > two"]
     docs = spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS)
     got = best_fit(token_pieces(docs, ranks())).collect()
     for i, text in enumerate(texts):

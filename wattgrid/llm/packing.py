@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,10 +23,12 @@ GROUP = 16_384
 
 @lru_cache(maxsize=2)
 def encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; strings of special tokens in a text are ordinary text."""
+    """The tokenizer of a rank file, with the added tokens of the JSON vocabulary beside it."""
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(ranks_path)[0]}.json", encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -54,6 +57,7 @@ def token_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit token ids. Each document ends with ``end_id``; a
     NULL or empty text consists of it alone. Only documents longer than ``capacity`` are cut.
+    Added tokens of the vocabulary that a text spells out become their single ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +65,7 @@ def token_pieces(
         for batch in _small(batches):
             doc, piece, start, length, ids = [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
-                found = np.array([*tokens.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                found = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 for i, (s, n) in enumerate(cut(len(found), capacity)):
                     doc.append(k)
                     piece.append(i)
