@@ -101,3 +101,12 @@ def test_repeated_paragraphs_against_brute_force(spark):
 def test_bands_reach_their_recall():
     bands, rows = tune_bands(0.8)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99
+
+
+def test_paragraphs_of_rows_without_an_id_of_their_own(spark):
+    plain = [[f"p{k}w{i}" for i in range(100)] for k in range(12)]
+    data = [(None if k < 6 else 7, " ".join(words)) for k, words in enumerate(plain)]
+    data += [(100 + k, " ".join([*words[:50], "edited", *words[51:]])) for k, words in enumerate(plain)]
+    got = repeated_paragraphs(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert len(got) == len(data) and all(r["copies"] == 2 for r in got)
+    assert len({r["cluster"] for r in got}) == len(plain)

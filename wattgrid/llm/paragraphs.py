@@ -86,13 +86,13 @@ def _signed(bands: int, rows: int, min_words: int):
                 same = [xxhash.xxh64_intdigest(b" ".join(words)) for _, _, words in part]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array([k for k, _, _ in part], pa.int64())),
+                        *(batch.column(c).take(pa.array([k for k, _, _ in part], pa.int64())) for c in (0, 2)),
                         pa.array([at for _, at, _ in part], pa.int32()),
                         pa.array([len(words) for _, _, words in part], pa.int32()),
                         pa.array(np.array(same, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(ends, flat),
                     ],
-                    names=["id", "paragraph", "n_words", "key", "bands"],
+                    names=["id", "source", "paragraph", "n_words", "key", "bands"],
                 )
 
     return sign
@@ -167,9 +167,9 @@ def repeated_paragraphs(
     spark = docs.sparkSession
     folder = run_dir(spark, "paragraphs")
     bands, rows = tune_bands(threshold)
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("source"))
     kind = texts.schema["id"].dataType.simpleString()
-    shape = f"id {kind}, paragraph int, n_words int, key long, bands array<long>"
+    shape = f"id {kind}, source long, paragraph int, n_words int, key long, bands array<long>"
     found = materialize(spark, texts.mapInArrow(_signed(bands, rows, max(min_words, SHINGLE)), shape), f"{folder}/found")
 
     distinct = found.groupBy("key").agg(F.first("bands").alias("bands"))
@@ -185,11 +185,12 @@ def repeated_paragraphs(
     members = materialize(spark, banded.join(buckets, "bucket"), f"{folder}/members")
 
     # Texts of the colliding paragraphs only: one occurrence of each, looked up where it stands.
+    # An id alone doesn't tell where: rows may share one or have none.
     wanted = members.select("key").distinct()
-    where = found.join(wanted, "key", "left_semi").groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at"))
+    where = found.join(wanted, "key", "left_semi").groupBy("key").agg(F.min(F.struct("source", "id", "paragraph")).alias("at"))
     where = materialize(spark, where.select("key", "at.*"), f"{folder}/where")
-    picked = where.groupBy("id").agg(F.collect_list(F.struct("paragraph", "key")).alias("places"))
-    lines = texts.join(picked, texts["id"].eqNullSafe(picked["id"])).select(
+    picked = where.groupBy("source", "id").agg(F.collect_list(F.struct("paragraph", "key")).alias("places"))
+    lines = texts.join(picked, (texts["source"] == picked["source"]) & texts["id"].eqNullSafe(picked["id"])).select(
         F.explode("places").alias("place"), F.split("text", "\n").alias("lines")
     )
     sets = lines.select("place.key", F.get("lines", F.col("place.paragraph")).alias("text"))
