@@ -69,24 +69,23 @@ def _rendered(learned: str):
 def _climbed(links: DataFrame, folder: str) -> tuple[list[DataFrame], DataFrame]:
     """Joins ``links`` (node, up, score) with themselves until every node has reached its root.
 
-    Round k joins stretches of 2**k answers, so that rounds grow with the logarithm of the depth. Returns
-    the links of each round and, for every node below a root, its ``depth`` (1: the root) and total ``score``.
+    Round k joins stretches of 2**k answers, so that rounds grow with the logarithm of the depth, and only
+    nodes still on their way take part. Returns the links (node, up) of each round and, for every node below
+    a root, its ``depth`` (1: the root) and total ``score``.
     """
     spark = links.sparkSession
     now = materialize(spark, links.withColumn("depth", F.lit(1).cast("long")), f"{folder}/up-0")
-    rounds, open_before, open_now = [now], None, now.filter("up is not null").count()
-    while open_now and open_now != open_before:  # what never ends is a circle
-        top = now.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("on"))
-        now = now.join(top, "up", "left").select(
-            "node",
-            F.col("next").alias("up"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("on", F.lit(0))).alias("depth"),
+    there, rounds, before = now.filter("up is null"), [], None
+    while (n := (on_way := now.filter("up is not null")).count()) and n != before:  # what never ends is a circle
+        before = n
+        rounds.append(on_way.select("node", "up"))
+        top = there.union(on_way).toDF("up", "next", "more", "further")
+        now = on_way.join(top, "up").select(
+            "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth")
         )
         now = materialize(spark, now, f"{folder}/up-{len(rounds)}")
-        rounds.append(now)
-        open_before, open_now = open_now, now.filter("up is not null").count()
-    return rounds, now.filter("up is null").select("node", "score", "depth")
+        there = there.union(now.filter("up is null"))
+    return rounds, there.select("node", "score", "depth")
 
 
 def format_reply_trees(
@@ -131,18 +130,16 @@ def format_reply_trees(
     same = F.col("own.tree").eqNullSafe(F.col("up.tree")) & (F.col("own.parent") == F.col("up.parent"))
     rounds, ends = _climbed(own.join(up, same, "left").select("own.node", "up.up", "own.score"), folder)
 
-    answered = rounds[0].select(F.col("up").alias("node")).filter("node is not null").distinct()
-    leaves = ends.join(answered, "node", "left_anti").join(once.select("node", "tree", "id"), "node")
-    leaves = leaves.withColumn("score", F.col("score") / F.col("depth"))
+    leaves = ends.join(rounds[0].select(F.col("up").alias("node")).distinct(), "node", "left_anti") if rounds else ends
+    leaves = leaves.join(once.select("node", "tree", "id"), "node").withColumn("score", F.col("score") / F.col("depth"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "id", "node")
     chosen = leaves.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
     chosen = materialize(spark, chosen, f"{folder}/chosen")
 
     # Steps of 2**k answers, the longest first, reach every message above a leaf once.
     path = chosen.select(F.col("node").alias("leaf"), "node")
-    for k, links in reversed(list(enumerate(rounds[:-1]))):
-        jumps = links.filter("up is not null").select("node", "up")
-        path = path.union(path.join(jumps, "node").select("leaf", F.col("up").alias("node")))
+    for k, links in reversed(list(enumerate(rounds))):
+        path = path.union(path.join(links, "node").select("leaf", F.col("up").alias("node")))
         path = materialize(spark, path, f"{folder}/path-{k}")
     turns = path.join(ends.select("node", "depth"), "node").join(once.select("node", "role", "text"), "node")
     turns = turns.groupBy(F.col("leaf").alias("node")).agg(
