@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import gaps, history, marts, model, monitors, payloads, reports, unnest, yields
+from wattgrid.operators import energy, forecast, gaps, history, marts, model, monitors, payloads, reports, sketches, unnest, yields
 from wattgrid.operators.checks import failed_checks
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
@@ -26,6 +26,7 @@ from wattgrid.streaming import maintained
 from wattgrid.streaming.sources import run_to_end, stream_table
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
+from wattgrid.plans.withdrawals import remove_withdrawn
 from wattgrid.schemas import CAPACITY, DATASETS, POWER, PRICE, SPECS, TABLE_FILES
 from wattgrid.storage import materialize, path_exists, read_table, resumable_dir, run_dir, table_path, write_table
 
@@ -219,6 +220,15 @@ def detect_changes_public_power(spark: SparkSession, root: str) -> DataFrame:
     return detect_changes(_current(spark, root, POWER), source, spec.keys, spec.compare)
 
 
+def withdrawn_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows that the latest response for their time no longer has; the tables are written without them."""
+    out = run_dir(spark, "withdrawals")
+    parts = [
+        remove_withdrawn(spark, _responses(spark, root, d), _current(spark, root, d), d, f"{out}/{d}") for d in DATASETS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -234,6 +244,11 @@ def daily_production_trend(spark: SparkSession, root: str) -> DataFrame:
     return replace_mart(spark, df, run_dir(spark, "marts") + "/daily_production_trend")
 
 
+def daily_energy(spark: SparkSession, root: str) -> DataFrame:
+    """MWh per country, production type and day, whatever the measuring intervals."""
+    return replace_mart(spark, energy.daily_energy(_current(spark, root, POWER)), run_dir(spark, "marts") + "/daily_energy")
+
+
 def underperformance_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Mean production per timestamp and production type."""
     df = marts.underperformance_prediction(_current(spark, root, POWER))
@@ -370,6 +385,13 @@ def approx_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return monitors.approx_price_percentiles(_current(spark, root, PRICE))
 
 
+def price_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Price percentiles of every zone's months and years, from one stored summary per zone and day."""
+    daily = sketches.daily_price_sketches(_current(spark, root, PRICE))
+    stored = materialize(spark, daily, run_dir(spark, "price-sketches") + "/daily")
+    return sketches.period_percentiles(stored, sketches.months_and_years())
+
+
 def approx_distinct_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows and approximate distinct quarter-hours per country and day."""
     return monitors.approx_distinct_timestamps(_staged(spark, root, POWER))
@@ -660,3 +682,13 @@ def underperformance_model(
     avg30 = marts.production_30min(_current(spark, root, POWER), by_country=True)
     history = avg30.where(F.col("interval_start") < F.to_timestamp(F.lit(train_before)))
     return model.score(avg30, model.fit(history), threshold)
+
+
+def production_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a country's production of one type stayed below half of its usual level."""
+    return energy.production_outages(_current(spark, root, POWER))
+
+
+def production_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next day's production per country and type, and the same forecast for the latest days beside what came."""
+    return forecast.production_forecast(_current(spark, root, POWER))
