@@ -1,6 +1,7 @@
 """Jobs that go on after a stop, an outage or without part of their input. Responses are made up."""
 
 import glob
+import os
 import shutil
 import tempfile
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from wattgrid import jobs, storage
 from wattgrid.operators.marts import wind_price_correlation
 from wattgrid.operators.payloads import check
+from wattgrid.plans import cdc
 from wattgrid.plans.backfill import backfill
 from wattgrid.plans.refresh import refresh
 from wattgrid.plans.replay import replay
 from wattgrid.schemas import DATASETS, POWER, PRICE, SPECS, TABLE_FILES
 from wattgrid.storage import read_table
+from wattgrid.streaming import latest
 
 
 @pytest.fixture
@@ -69,6 +72,57 @@ def test_resumed_replay_applies_new_batches(spark, odd, out):
     assert resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty()
 
 
+def test_resumed_replay_puts_late_batches_in_their_place(spark, odd, out):
+    for spec, name in ((SPECS[PRICE], "price"), (SPECS[POWER], "power")):
+        staged, start = read_table(spark, odd, f"{name}_staging"), read_table(spark, odd, f"{name}_current")
+        late = F.col("request_id") % 3
+        replay(spark, staged.where(late == 0), start, spec, f"{out}/{name}-a")
+        replay(spark, staged.where(late < 2), start, spec, f"{out}/{name}-a")
+        resumed = replay(spark, staged, start, spec, f"{out}/{name}-a")
+        whole = replay(spark, staged, start, spec, f"{out}/{name}-b")
+        assert resumed.count() == whole.count() and resumed.exceptAll(whole).isEmpty()
+
+
+class Stopped(Exception):
+    pass
+
+
+def half_written(write):
+    """Writes a table, then takes its mark and a part away, as a stop in the middle of the write leaves it."""
+
+    def stop(df, path, *args):
+        write(df, path, *args)
+        os.remove(f"{path}/_SUCCESS")
+        shutil.rmtree(sorted(glob.glob(f"{path}/p_*"))[0])
+        raise Stopped
+
+    return stop
+
+
+def test_streams_start_again_after_a_stop_in_the_first_write(spark, odd, out, monkeypatch):
+    spec, current = SPECS[POWER], read_table(spark, odd, "power_current")
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(latest, "write_table", half_written(storage.write_table))
+        latest.seed(spark, current, spec, f"{out}/table")
+    for _ in range(2):
+        latest.seed(spark, current, spec, f"{out}/table")
+        assert latest.read_latest(spark, f"{out}/table", spec).count() == current.count()
+        latest.upsert_latest(spark, read_table(spark, odd, "power_staging").limit(0), 0, f"{out}/table", spec, spec.scoped_keys, True)
+
+
+def test_refreshes_start_again_after_a_stop_in_the_first_write(spark, sf0001, out, monkeypatch):
+    responses = {d: read_table(spark, sf0001, TABLE_FILES[("responses", d)]) for d in DATASETS}
+    targets = {d: read_table(spark, sf0001, TABLE_FILES[("current", d)]) for d in DATASETS}
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(cdc, "write_table", half_written(storage.write_table))
+        refresh(spark, responses, f"{out}/stopped", targets)
+    for name in ("stopped", "whole", "stopped"):
+        refresh(spark, responses, f"{out}/{name}", targets)
+    for dataset in DATASETS:
+        got, whole = (cdc.read_current(spark, f"{out}/{name}/current/{dataset}", SPECS[dataset]) for name in ("stopped", "whole"))
+        assert got.count() == whole.count() >= targets[dataset].count() and got.exceptAll(whole).isEmpty()
+
+
 def test_first_merge_makes_the_table(spark, sf0001, out):
     read_table(spark, sf0001, "price_staging").write.parquet(f"{out}/price_staging.parquet")
     got = jobs.cdc_price(spark, out)
@@ -89,8 +143,6 @@ def test_correlation_keeps_types_without_a_pair(spark):
 
 
 def test_merges_read_only_the_touched_partitions(spark, sf0001, out, monkeypatch):
-    from wattgrid.plans import cdc
-
     spec = SPECS[POWER]
     cdc.write_current(read_table(spark, sf0001, "power_current"), f"{out}/current", spec)
     staged = read_table(spark, sf0001, "power_staging").where("timestamp is not null")

@@ -30,9 +30,9 @@ from wattgrid.storage import (
     distinct_values,
     finish_overwrite,
     in_partitions,
+    is_written,
     materialize,
     overwrite_partitions,
-    path_exists,
     run_dir,
     write_table,
 )
@@ -133,7 +133,7 @@ def run_merge(
 
     if target is None:
         finish_overwrite(spark, table_path)
-    if target is None and not path_exists(spark, table_path):
+    if target is None and not is_written(spark, table_path):
         first = source if source is not None else initial_rows(staged, spec, scoped)
         rows = first.select(*spec.columns).withColumn("action", F.lit("inserted"))
         done = materialize(spark, rows, f"{work}/result")

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,6 @@ from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import any_null, path_exists, write_table
 
 
-PROGRESS = "step string, slice_path string, last_loaded_at timestamp, last_request_id bigint"
-
-
 def batch_rows(staged: DataFrame, spec: DatasetSpec, keys: Sequence[str]) -> DataFrame:
     """One row per batch and key: the greatest measure (NULL lowest), then smallest other columns."""
     order = [F.col(spec.measure).desc_nulls_last(), *tie_break(spec.columns, [*keys, spec.measure])]
@@ -105,81 +102,85 @@ def key_step(spec: DatasetSpec) -> Column:
     return F.coalesce(label, F.lit("none"))
 
 
+BATCH = ["loaded_at", "request_id"]
+
+
+def _by_step(df: DataFrame, spec: DatasetSpec, path: str, spread_by: list[str]) -> None:
+    write_table(df.withColumn("step", key_step(spec)), path, ["step"], spread_by)
+
+
+def _read(spark: SparkSession, spec: DatasetSpec, path: str, first: Sequence[T.StructField] = ()) -> DataFrame:
+    fields = [*first, *CURRENT_SCHEMAS[spec.name].fields, T.StructField("step", T.StringType())]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
+def _batches(spark: SparkSession, spec: DatasetSpec, folder: str) -> DataFrame:
+    first = (T.StructField("loaded_at", T.TimestampType()), T.StructField("request_id", T.LongType()))
+    return _read(spark, spec, f"{folder}/batches", first)
+
+
+def _again(staged: DataFrame, new: DataFrame, start: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What to fold, and onto what, so that ``new`` batches take their place among those already in ``table``.
+
+    Every key that a new batch touches starts again from ``start`` with all its batches. NULL keys
+    match nothing: the table keeps such rows and gets those of the new batches.
+    """
+    touched = new.where(~any_null(keys)).select(*keys).distinct()
+    rows = staged.join(touched, keys, "left_semi").select(staged.columns)
+    onto = table.join(touched, keys, "left_anti").select(table.columns)
+    return rows.unionByName(new.where(any_null(keys))), onto.unionByName(start.join(touched, keys, "left_semi").select(table.columns))
+
+
 def replay(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
     """Replays all staged batches onto ``start``; resumable from ``out_dir``.
 
-    A run that finds earlier work under ``out_dir`` finishes it, then applies only the
-    batches that are newer than the last one its progress rows name, on top of the table
-    so far. Returns the final table (six columns), as written.
+    A run that finds earlier work under ``out_dir`` finishes it, then applies the batches that have been
+    staged since, late ones in their place in load order. Both arguments are the whole tables each time.
+    Returns the final table (six columns), as written.
     """
-    folder, later, newer = out_dir, 0, staged
+    keys, start = spec.scoped_keys, start.select(*spec.columns)
+    folder, later, table, applied = out_dir, 0, None, None
     while True:
-        start = _replay_once(spark, newer, start, spec, folder)
-        folder, later = f"{out_dir}/later-{later}", later + 1
         if not path_exists(spark, f"{folder}/batches/_SUCCESS"):
-            newer = _after(staged, _last_applied(spark, out_dir))
-            if newer.isEmpty():
-                return start
-
-
-def _last_applied(spark: SparkSession, out_dir: str) -> Row | None:
-    """Load time (microseconds) and request id of the last batch that any progress row names."""
-    if not path_exists(spark, f"{out_dir}/progress"):
-        return None
-    rows = spark.read.schema(PROGRESS).parquet(f"{out_dir}/progress")
-    return rows.agg(F.max(F.struct(F.unix_micros("last_loaded_at").alias("at"), "last_request_id")).alias("m")).first()["m"]
-
-
-def _after(staged: DataFrame, last: Row | None) -> DataFrame:
-    if last is None or last["at"] is None:
-        return staged
-    at = F.unix_micros("loaded_at")
-    return staged.where((at > last["at"]) | ((at == last["at"]) & (F.col("request_id") > last["last_request_id"])))
+            rows, onto = staged, start
+            if applied is not None:
+                new = staged.join(applied, BATCH, "left_anti").select(staged.columns)
+                if new.isEmpty():
+                    return table
+                rows, onto = _again(staged, new, start, table, keys)
+            # Both are written by step, so that each step reads its own part only.
+            _by_step(onto, spec, f"{folder}/start", keys)
+            _by_step(batch_rows(rows, spec, keys).select(*BATCH, *spec.columns), spec, f"{folder}/batches", ["request_id"])
+        table = _fold_steps(spark, spec, folder, f"{out_dir}/progress")
+        done = _batches(spark, spec, folder).select(*BATCH).distinct()
+        applied = done if applied is None else applied.union(done)
+        folder, later = f"{out_dir}/later-{later}", later + 1
 
 
-def _replay_once(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
-    """Applies one set of batches.
+def _fold_steps(spark: SparkSession, spec: DatasetSpec, folder: str, progress_path: str) -> DataFrame:
+    """Folds the batches of ``folder`` onto its starting table.
 
     The fold of a key only involves that key's rows, so the work is split into
     steps by the year of the key (``key_step``): each step folds every batch
     for its keys and writes its own slice of the result. The table is written
     once in total, and a restart skips the slices already complete.
     """
-    keys, compare, assign = spec.scoped_keys, spec.scoped_compare, spec.assign
-    columns = spec.columns
-    # The per-batch rows are computed once and written by step; each step then
-    # reads only its own partition.
-    batches_path = f"{out_dir}/batches"
-    if not path_exists(spark, f"{batches_path}/_SUCCESS"):
-        rows = batch_rows(staged, spec, keys).select("loaded_at", "request_id", *columns)
-        write_table(rows.withColumn("step", key_step(spec)), batches_path, ["step"], ["request_id"])
-    schema = T.StructType(
-        [T.StructField("loaded_at", T.TimestampType()), T.StructField("request_id", T.LongType())]
-        + list(CURRENT_SCHEMAS[spec.name].fields)
-        + [T.StructField("step", T.StringType())]
-    )
-    rows = spark.read.schema(schema).parquet(batches_path)
-    start = start.select(*columns).withColumn("step", key_step(spec))
-
+    rows, start = _batches(spark, spec, folder), _read(spark, spec, f"{folder}/start")
     # Step labels are years (bounded by the calendar) plus 'none'.
-    labels = {r["step"] for r in rows.select("step").distinct().collect()}
-    labels |= {r["step"] for r in start.select("step").distinct().collect()}
-    table_path = f"{out_dir}/table"
+    labels = {r["step"] for df in (rows, start) for r in df.select("step").distinct().collect()}
     for label in sorted(labels):
-        slice_path = f"{table_path}/step={label}"
+        slice_path = f"{folder}/table/step={label}"
         if path_exists(spark, f"{slice_path}/_SUCCESS"):
             continue
-        batch = rows.where(F.col("step") == label).drop("step")
-        current = start.where(F.col("step") == label).drop("step")
-        folded = fold_batches(current, batch, keys, columns, compare, assign)
+        batch, current = (df.where(F.col("step") == label).drop("step") for df in (rows, start))
+        folded = fold_batches(current, batch, spec.scoped_keys, spec.columns, spec.scoped_compare, spec.assign)
         folded.write.mode("overwrite").parquet(slice_path)
-        last = batch.agg(F.max(F.struct("loaded_at", "request_id")).alias("m"))
+        last = batch.agg(F.max(F.struct(*BATCH)).alias("m"))
         progress = last.select(
             F.lit(label).alias("step"),
             F.lit(slice_path).alias("slice_path"),
             F.col("m.loaded_at").alias("last_loaded_at"),
             F.col("m.request_id").alias("last_request_id"),
         )
-        progress.write.mode("append").parquet(f"{out_dir.split('/later-')[0]}/progress")
-    out_schema = T.StructType(list(CURRENT_SCHEMAS[spec.name].fields) + [T.StructField("step", T.StringType())])
-    return spark.read.schema(out_schema).parquet(table_path).select(*columns)
+        progress.write.mode("append").parquet(progress_path)
+    return _read(spark, spec, f"{folder}/table").select(*spec.columns)

@@ -96,6 +96,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the first write of the table at ``path`` came to its end, which Spark marks last.
+
+    Later writes of single partitions keep the mark.
+    """
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def clustered(df: DataFrame, partition_by: list[str], spread_by: list[str] | None = None) -> DataFrame:
     """Range-partitions rows by their table partition, then by ``spread_by``.
 

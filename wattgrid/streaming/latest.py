@@ -28,6 +28,7 @@ from wattgrid.storage import (
     any_null,
     distinct_values,
     in_partitions,
+    is_written,
     materialize,
     finish_overwrite,
     overwrite_partitions,
@@ -49,8 +50,8 @@ def table_schema(spec: DatasetSpec) -> T.StructType:
 
 
 def seed(spark: SparkSession, current: DataFrame, spec: DatasetSpec, path: str) -> None:
-    """Writes the starting table from a current table, unless it exists already."""
-    if path_exists(spark, path):
+    """Writes the starting table from a current table, unless that has been done already."""
+    if is_written(spark, path):
         return
     rows = current.select(*spec.columns).select(
         "*",
