@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import boilerplate, decontaminate, language, licenses, packing, paragraphs, quality, shards, simhash
+from wattgrid.llm import boilerplate, decontaminate, language, licenses, packing, paragraphs, quality, shards, simhash, stretches
 from wattgrid.storage import materialize, run_dir, table_path
 
 
@@ -75,8 +75,9 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that occur in several documents, equal or nearly so, and which copies go."""
-    found = paragraphs.repeated_paragraphs(table(spark, folder, "documents"))
+    """What several documents repeat, and which copies go: similar paragraphs, and equal passages anywhere in a text."""
+    docs = table(spark, folder, "documents")
+    found = paragraphs.repeated_paragraphs(docs).unionByName(stretches.repeated_stretches(docs), allowMissingColumns=True)
     return found.withColumnsRenamed({"id": "doc_id", "kept_id": "kept_doc_id"})
 
 
