@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +24,23 @@ STRETCH, REACH = 24, 6
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_codes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    """A hash of each word; ASCII capitals count as small letters."""
-    found = (text or "").encode().lower().split()
-    return np.array([known.get(w) or known.setdefault(w, xxhash.xxh64_intdigest(w)) for w in found], np.uint64)
+class WordCodes(dict):
+    """Hashes of words, each worked out once."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = xxhash.xxh64_intdigest(word)
+        return code
 
-def _windows(codes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` words in a row."""
-    hashes = np.zeros(max(0, len(codes) - length + 1), np.uint64)
-    for k in range(length):
-        hashes = hashes * FACTOR + codes[k : k + len(hashes)]
+    def of(self, text: str | None) -> np.ndarray:
+        """The hash of every word of ``text``; ASCII capitals count as small letters."""
+        found = (text or "").encode().lower().split()
+        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+
+
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each row of word codes."""
+    powers = np.cumprod(np.full(words.shape[1], FACTOR))
+    hashes = np.einsum("ij,j->i", words, powers)
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(32))
@@ -41,21 +48,23 @@ def _windows(codes: np.ndarray, length: int) -> np.ndarray:
 
 def stretches(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the stretches of a text start, and a hash of each."""
-    heads = _windows(codes, 3)
+    if len(codes) < STRETCH:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    heads = _hashes(sliding_window_view(codes, 3))
     low = np.ones(len(heads), bool)
-    for k in range(1, min(REACH, len(heads) - 1) + 1):
+    for k in range(1, REACH + 1):
         low[k:] &= heads[k:] < heads[:-k]
         low[:-k] &= heads[:-k] <= heads[k:]
     starts = np.flatnonzero(low) - STRETCH // 2
     starts = starts[(starts >= 0) & (starts <= len(codes) - STRETCH)]
-    return starts, _windows(codes[starts[:, None] + np.arange(STRETCH)].reshape(-1), STRETCH)[::STRETCH]
+    return starts, _hashes(sliding_window_view(codes, STRETCH)[starts])
 
 
 def _stretched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
-            part, known = batch.slice(at, 512), {}
-            found = [stretches(word_codes(text.as_py(), known)) for text in part.column("text")]
+            part, codes = batch.slice(at, 512), WordCodes()
+            found = [stretches(codes.of(text.as_py())) for text in part.column("text")]
             of = pa.array(np.repeat(np.arange(len(found)), [len(s) for s, _ in found]))
             starts, keys = (np.concatenate([x[k] for x in found]) for k in (0, 1))
             yield pa.RecordBatch.from_arrays(
