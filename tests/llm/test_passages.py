@@ -63,6 +63,26 @@ def test_edited_benchmark_passages_are_found(spark):
     assert benchmark_passages(docs.limit(0), bench).count() == benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_every_copy_is_reported(spark):
+    made = random.Random(7)
+    text = lambda tag, n: [f"{tag}{made.randrange(10_000)}" for _ in range(n)]
+    items = [text(f"i{k}x", made.randrange(12, 50)) for k in range(8)]
+    data, want = [], []
+    for doc in range(40):
+        words = text("d", made.randrange(20))
+        for _ in range(made.randrange(5)):
+            k = made.randrange(8)
+            copy = [w if made.random() > 0.08 or i < 4 else "edited" for i, w in enumerate(items[k])]
+            kept = sum(a == b for a, b in zip(copy, items[k]))
+            if kept - 0.5 * (len(copy) - kept) >= 0.5 * len(copy):
+                want.append((doc, k, len(words)))
+            words += copy + text("d", made.choice((0, 5, 200)))
+        data.append((doc, " ".join(words), "", 0))
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    got = [(r["id"], r["item"], r["start_word"]) for r in benchmark_passages(spark.createDataFrame(data, DOCS), bench).collect()]
+    assert sorted(got) == sorted(want)
+
+
 def test_an_item_leaked_everywhere_is_still_found(spark):
     item = " ".join(f"leak{i}" for i in range(30))
     docs = spark.createDataFrame([(i, f"text {i} {item}", "", 0) for i in range(50)], DOCS)

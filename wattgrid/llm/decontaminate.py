@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wattgrid.llm.passages import MATCH, grams, local_alignment, plain_words, regions
 from wattgrid.storage import materialize, run_dir
@@ -49,7 +49,6 @@ def _passages(items: list[tuple[object, str]], n: int, min_score: float, min_par
                 for k, hits in places.items():
                     key, item = found[k]
                     for start, end, _ in regions(hits, len(item)):
-                        # An alignment matches no more words than both sides have in common.
                         shared = (Counter(words[start:end]) & counts[k]).total()
                         if shared >= min(min_score * len(item), min_part):
                             rows.append((doc.as_py(), key, start, " ".join(words[start:end]), " ".join(item)))
@@ -62,25 +61,37 @@ def _passages(items: list[tuple[object, str]], n: int, min_score: float, min_par
 
 
 def _aligned(min_score: float, min_part: int):
-    """The score of a passage and its place there; a NULL score if it copies too little of the item."""
+    """Every copy of an item in a passage: its score and place. None if the passage copies too little of it."""
 
-    def align(item: list[str], passage: list[str]) -> tuple[float | None, int, int]:
+    def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
         score, start, end = local_alignment(item, passage)
         if score < min_score * len(item) * MATCH:
             score, start, end = local_alignment(item, passage, STRICT) if score >= min_part * MATCH else (0.0, 0, 0)
             if score < min_part * MATCH:
-                return None, 0, 0
+                return 0.0, 0, 0
         return score / (len(item) * MATCH), start, end
 
-    @F.arrow_udf(StructType().add("score", "double").add("start", "long").add("end", "long"))
+    def copies(item: list[str], passage: list[str]) -> list[tuple[float, int, int]]:
+        found, parts, words = [], [(0, len(passage))], Counter(item)
+        while parts:  # what lies on either side of a copy may hold another
+            first, last = parts.pop()
+            # An alignment matches no more words than both sides have in common.
+            if (words & Counter(passage[first:last])).total() < min(min_score * len(item), min_part):
+                continue
+            score, start, end = align(item, passage[first:last])
+            if score:
+                found.append((score, first + start, first + end))
+                parts += [(first, first + start), (first + end, last)]
+        return sorted(found, key=lambda copy: copy[1])
+
+    place = StructType().add("score", "double").add("start", "long").add("end", "long")
+
+    @F.arrow_udf(ArrayType(place))
     def of_batch(items: pa.Array, passages: pa.Array) -> pa.Array:
         pairs = [(a.as_py(), b.as_py()) for a, b in zip(items, passages)]
-        once = {pair: align(pair[0].split(), pair[1].split()) for pair in set(pairs)}
-        columns = zip(*(once[pair] for pair in pairs)) if pairs else [[]] * 3
-        return pa.StructArray.from_arrays(
-            [pa.array(list(c), t) for c, t in zip(columns, (pa.float64(), pa.int64(), pa.int64()))],
-            names=["score", "start", "end"],
-        )
+        once = {pair: copies(pair[0].split(), pair[1].split()) for pair in set(pairs)}
+        rows = [[dict(zip(("score", "start", "end"), copy)) for copy in once[pair]] for pair in pairs]
+        return pa.array(rows, pa.list_(pa.struct([("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])))
 
     return of_batch
 
@@ -101,7 +112,7 @@ def benchmark_passages(
     (positions among the document's words) and ``passage``; only rows of at least ``min_score``, or
     that copy a part of at least ``min_part`` words, less two for each edit, of a longer item.
 
-    One intact seed is enough, however many documents have it: a passage's result depends on
+    Every copy is reported, also several of one item in a document. One intact seed is enough, however many documents have it: a passage's result depends on
     nothing but the passage and the item.
 
     Words are compared without punctuation and capitals. NULL or empty documents and items have
@@ -126,8 +137,7 @@ def benchmark_passages(
     hits = reduce(DataFrame.union, hits)
 
     return (
-        hits.withColumn("a", _aligned(min_score, min_part)("reference", "passage"))
-        .filter("a.score is not null")
+        hits.withColumn("a", F.explode(_aligned(min_score, min_part)("reference", "passage")))
         .select(
             "id",
             "item",
