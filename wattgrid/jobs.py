@@ -451,9 +451,9 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Presence checks of every landed response of the three datasets."""
     parts = []
     for dataset in DATASETS:
-        reason = payloads.presence_reason(dataset)
+        reason = payloads.presence_reason(dataset, F.col("_v"))
         parts.append(
-            _responses(spark, root, dataset).select(
+            payloads.with_variant(_responses(spark, root, dataset)).select(
                 F.lit(dataset).alias("dataset"),
                 "request_id",
                 reason.isNull().alias("is_valid"),

@@ -12,7 +12,8 @@ an ``action`` of ``inserted``, ``updated``, ``unchanged`` or ``retained``:
   values;
 * several target rows with one key are each handled alone.
 
-Plan: NULL keys bypass the join, so they cannot pile up in one task. With
+Plan: NULL keys take part in the one join but are dealt out by a hash of their row, so they
+cannot pile up in one task. With
 ``merge_pruned``, rows whose partition (UTC day or year) the source does not
 touch are retained without a shuffle: the touched partitions form a list
 bounded by the calendar, broadcast after a size check, and only target rows
@@ -85,6 +86,11 @@ def split_touched(
     return inside, outside
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds ``_spread``, one more join key that deals out rows with a NULL key, which match nothing anyway."""
+    return rows.withColumn("_spread", F.when(any_null(list(keys)), F.xxhash64(*rows.columns)).otherwise(0))
+
+
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
@@ -99,11 +105,9 @@ def merge_rows(
     t_all = target.select(*columns)
     s_all = source.select(*columns)
 
-    t_nullkey = t_all.where(any_null(list(keys))).withColumn("action", F.lit("retained"))
-    s_nullkey = s_all.where(any_null(list(keys))).withColumn("action", F.lit("inserted"))
-    t = t_all.where(~any_null(list(keys))).withColumn("_in_t", F.lit(True)).alias("t")
-    s = s_all.where(~any_null(list(keys))).withColumn("_in_s", F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
+    t = _spread(t_all, keys).withColumn("_in_t", F.lit(True)).alias("t")
+    s = _spread(s_all, keys).withColumn("_in_s", F.lit(True)).alias("s")
+    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in [*keys, "_spread"]]
     joined = t.join(s, cond, "full_outer")
 
     def tc(c: str) -> Column:
@@ -131,7 +135,7 @@ def merge_rows(
         .otherwise("unchanged")
         .alias("action")
     )
-    return joined.select(*out, action).unionByName(t_nullkey).unionByName(s_nullkey)
+    return joined.select(*out, action)
 
 
 def merge_pruned(

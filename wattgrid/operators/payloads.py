@@ -22,6 +22,9 @@ JSON read would silently cast or null it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,36 +45,28 @@ def _no_nulls(arr: Column) -> Column:
 def parsed(body: Column) -> Column:
     """The body as VARIANT; NULL unless the whole of it is one valid JSON value.
 
-    The parser ignores text after the first value, so the body is parsed inside an
-    array and inside an object: trailing text can close one of them early, not both.
+    The parser ignores text after the first value. The body is therefore parsed as the first entry of an
+    array, followed by a text that no body can know: it comes second only if the body is one value.
     A repeated key is valid JSON and keeps its last value.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
+    end = uuid4().hex
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{end}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == end
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
 
 
 def presence_reason(dataset: str, v: Column | None = None) -> Column:
-    """``no_data``, ``missing_key:<key>`` or NULL, from ``status`` and ``body``.
-
-    ``v`` is the parsed body, where the caller has it already.
-    """
+    """``no_data``, ``missing_key:<key>`` or NULL, from ``status`` and ``v``, the parsed ``body``."""
     v = parsed(F.col("body")) if v is None else v
-    keys = F.json_object_keys(F.col("body"))
+    present = [F.variant_get(v, f"$.{key}", "variant").isNotNull() for key in REQUIRED_KEYS[dataset]]
+    # Any required key shows that there is an object with keys; only without one is the body's type looked up.
+    has_keys = reduce(or_, present) | F.coalesce(F.schema_of_variant(v).rlike("^OBJECT<.+>"), F.lit(False))
     status = F.col("status")
-    no_data = (
-        status.isNull()
-        | (status < 200)
-        | (status > 299)
-        | F.col("body").isNull()
-        | v.isNull()
-        | keys.isNull()
-        | (F.size(keys) < 1)
-    )
+    no_data = status.isNull() | (status < 200) | (status > 299) | v.isNull() | ~has_keys
     reason = F.when(no_data, F.lit("no_data"))
-    for key in REQUIRED_KEYS[dataset]:
-        reason = reason.when(~F.array_contains(keys, F.lit(key)), F.lit(f"missing_key:{key}"))
+    for key, there in zip(REQUIRED_KEYS[dataset], present):
+        reason = reason.when(~there, F.lit(f"missing_key:{key}"))
     return reason
 
 

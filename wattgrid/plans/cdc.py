@@ -140,19 +140,19 @@ def run_merge(
         write_current(done, table_path, spec)
         return MergeRun(done, _counts(done), table_path, _changed_partitions(with_partition(done, spec), part))
 
-    if source is None:
-        source = latest_staged(staged, spec, keys)
+    # Written once: the touched partitions and the merge both read it, and staging isn't read again.
+    source = latest_staged(staged, spec, keys) if source is None else source
+    source = materialize(spark, source.select(*spec.columns), f"{work}/source")
 
     if target is not None:
         merged = merge_pruned(
-            target, source, keys, spec.columns, compare, spec.assign, null_safe,
-            partition_value(spec), spec.partition_source, touch_rows=staged,
+            target, source, keys, spec.columns, compare, spec.assign, null_safe, partition_value(spec), spec.partition_source
         )
         done = materialize(spark, merged, f"{work}/result")
         write_current(done, table_path, spec)
         return MergeRun(done, _counts(done), table_path, _changed_partitions(with_partition(done, spec), part))
 
-    touched = distinct_values(staged.select(partition_value(spec)(F.col(spec.partition_source)).alias(part)), part)
+    touched = distinct_values(source.select(partition_value(spec)(F.col(spec.partition_source)).alias(part)), part)
     inside = read_partitioned(spark, table_path, spec).where(in_partitions(part, touched))
     merged = merge_rows(inside, source, keys, spec.columns, compare, spec.assign, null_safe)
     done = materialize(spark, with_partition(merged, spec), f"{work}/result")
