@@ -28,23 +28,32 @@ def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a number of their own, ``_row``, written so that it stays."""
+    return materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_dir(spark, name)}/rows")
+
+
+def _without(spark: SparkSession, rows: DataFrame, extra: DataFrame, name: str) -> DataFrame:
+    extra = materialize(spark, extra, f"{run_dir(spark, name)}/removed")
+    return rows.join(extra, "_row", "left_anti").drop("_row")
 
-    Rows that share an id count as one document. They go only if none of them stands for a
-    group. Documents without an id stay.
-    """
-    groups = simhash.simhash_groups(docs, shingle=3, radius=2)
-    extra = groups.groupBy("id").agg(F.max(F.col("id") == F.col("component_id")).alias("first")).filter("not first")
-    extra = materialize(spark, extra.select(F.col("id").alias("doc_id")), run_dir(spark, "near-duplicates"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = _numbered(spark, docs, "near-duplicates")
+    groups = simhash.simhash_groups(rows, shingle=3, radius=2, id_col="_row").withColumnRenamed("id", "_row")
+    ids = groups.join(rows.select("_row", "doc_id"), "_row")
+    ids = materialize(spark, ids.select("_row", "doc_id", "component_id"), f"{run_dir(spark, 'near-duplicates')}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    kept = ids.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return _without(spark, rows, ids.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item. Documents without an id stay."""
-    found = decontaminate.benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
-    leaks = materialize(spark, found.select(F.col("id").alias("doc_id")).distinct(), run_dir(spark, "leaks"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no benchmark item."""
+    rows = _numbered(spark, docs, "leaks")
+    found = decontaminate.benchmark_passages(rows, table(spark, sf_dir, "benchmark"), id_col="_row")
+    return _without(spark, rows, found.select(F.col("id").alias("_row")).distinct(), "leaks")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
