@@ -7,7 +7,7 @@ import numpy as np
 
 from wattgrid.llm.decontaminate import benchmark_passages
 from wattgrid.llm.language import identify_languages
-from wattgrid.llm.licenses import find_licenses
+from wattgrid.llm.licenses import find_licenses, license_texts
 from wattgrid.llm.packing import OpenBins, best_fit, encoding, token_pieces
 from wattgrid.llm.passages import banded_matches, local_alignment
 from wattgrid.llm.token_files import count_tokens
@@ -122,6 +122,34 @@ def test_license_notices(spark):
     ]
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    notices = {
+        "GPL-2.0": gnu.format("General Public License", "2"),
+        "GPL-3.0": gnu.format("General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu.format("Lesser General Public License", "3").replace("program", "library"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"),
+        "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+        "CC-BY-4.0": "This text is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    }
+    whole = {name: texts[-1] for name, texts in license_texts().items() if name in ("MIT", "ISC", "0BSD", "Zlib", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")}
+    data = [(name, f"Words before 1999.\n{text}\n and after") for name, text in [*notices.items(), *whole.items()]]
+    got = {}
+    for r in find_licenses(spark.createDataFrame(data, "doc_id string, text string")).collect():
+        got.setdefault(r["id"], []).append((r["license"], r["coverage"] > 0.9, r["start_word"] in range(3, 17)))
+    assert got == {name: [(name, True, True)] for name, _ in data}
+
+
+def test_an_unknown_relative_is_no_match(spark):
+    data = [(1, "Licensed under CC BY-ND 3.0."), (2, "Licensed under the Apache License, Version 1.1")]
+    assert find_licenses(spark.createDataFrame(data, "doc_id long, text string")).count() == 0
+
+
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib import resources
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -13,34 +15,23 @@ from wattgrid.llm.passages import banded_matches, grams, plain_words
 
 GRAM, WINNOW = 3, 2
 
-#: Common short notices and the opening terms of well-known licenses, by SPDX identifier.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
+#: Words that tell related licenses apart, as do numbers. They must agree however much else does.
+RELATIVES = {"lesser", "affero", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
+
+
+def license_texts() -> dict[str, list[str]]:
+    """Full texts of short licenses and the standard notices of long ones, by SPDX identifier."""
+    files = resources.files("wattgrid.llm").joinpath("license_texts").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8").split("\n----\n") for f in files}
+
+
+def agrees(template: list[str], words: list[str], pairs: np.ndarray) -> bool:
+    """Whether an alignment leaves out no word that decides between relatives, on either side."""
+    ours, theirs = set(pairs[:, 0].tolist()), set(pairs[:, 1].tolist())
+    if any((w in RELATIVES or w[-1].isdigit()) and i not in ours for i, w in enumerate(template)):
+        return False
+    inside = range(int(pairs[0, 1]), int(pairs[-1, 1]) + 1)
+    return not any(words[i] in RELATIVES and i not in theirs for i in inside)
 
 
 def winnow(words: list[str], gram: int = GRAM, window: int = WINNOW) -> dict[tuple[str, ...], int]:
@@ -50,6 +41,11 @@ def winnow(words: list[str], gram: int = GRAM, window: int = WINNOW) -> dict[tup
     return {g: at for _, at, g in (min(every[i : i + window]) for i in runs)}
 
 
+def band_of(template: list[str]) -> int:
+    """How many words a copy of the template may have gained or lost on the way."""
+    return 2 + len(template) // 8
+
+
 def find_licenses(
     docs: DataFrame,
     templates: dict[str, list[str]] | None = None,
@@ -60,29 +56,31 @@ def find_licenses(
     """License notices in every document: ``id``, ``license``, ``coverage``, ``start_word``, ``end_word``, ``notice``.
 
     ``coverage`` is the share of the template's words that the passage has in the same order.
-    Words are compared without punctuation and capitals, and positions count such words. Where
+    Numbers and words such as Lesser, Affero, ND and SA must agree. Words are compared without punctuation and capitals, and positions count such words. Where
     templates overlap, the one that matches most words is reported. A template needs at least
     three words. NULL and empty texts have no notices; repeated rows are reported each.
     """
     known = [
         (name, words)
-        for name, texts in (TEMPLATES if templates is None else templates).items()
+        for name, texts in (license_texts() if templates is None else templates).items()
         for words in map(plain_words, texts)
         if len(words) >= GRAM
     ]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = defaultdict(list)
+        index, sizes = defaultdict(list), []
         for k, (_, words) in enumerate(known):
-            for gram, at in winnow(words).items():
+            marks = winnow(words)
+            sizes.append(len(marks))
+            for gram, at in marks.items():
                 index[gram].append((k, at))
         index.default_factory = None
         for batch in batches:
             rows = []
             for n, text in enumerate(batch.column(1)):
                 words = plain_words(text.as_py())
-                hits = {(k, at - ref) for at, g in enumerate(grams(words, GRAM)) if g in index for k, ref in index[g]}
-                rows += [(n, *notice) for notice in notices(words, hits)]
+                hits = sorted((k, at - ref) for at, g in enumerate(grams(words, GRAM)) if g in index for k, ref in index[g])
+                rows += [(n, *notice) for notice in notices(words, candidates(hits, sizes))]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())),
@@ -91,15 +89,27 @@ def find_licenses(
                 names=["id", "license", "coverage", "start_word", "end_word", "notice"],
             )
 
-    def notices(words: list[str], hits: set[tuple[int, int]]) -> list[tuple]:
+    def candidates(hits: list[tuple[int, int]], sizes: list[int]) -> Iterator[tuple[int, int]]:
+        """Where templates may begin: places with a fifth of a template's fingerprints close by."""
+        at = 0
+        while at < len(hits):
+            k, first = hits[at]
+            end = at
+            while end < len(hits) and hits[end][0] == k and hits[end][1] <= first + band_of(known[k][1]):
+                end += 1
+            if 5 * (end - at) >= sizes[k]:
+                yield k, hits[(at + end) // 2][1]
+            at = end
+
+    def notices(words: list[str], places: Iterator[tuple[int, int]]) -> list[tuple]:
         found = []
-        for k, shift in hits:
+        for k, shift in places:
             name, template = known[k]
-            band = 2 + len(template) // 8
+            band = band_of(template)
             low = max(0, shift - band)
             part = words[low : shift + len(template) + band]
             pairs = banded_matches(template, part, shift - low, band)
-            if len(pairs) >= min_coverage * len(template):
+            if len(pairs) >= min_coverage * len(template) and agrees(template, part, pairs):
                 start, end = low + int(pairs[0, 1]), low + int(pairs[-1, 1]) + 1
                 found.append((len(pairs), len(pairs) / len(template), -start, end, name))
         kept: list[tuple] = []
