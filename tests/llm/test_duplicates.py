@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from wattgrid.llm.components import connected_components
@@ -57,6 +58,25 @@ def test_no_close_pair_is_missed(spark, monkeypatch):
         assert components(signed, links) == components(signed, close)
 
 
+def test_a_crowded_cell_is_compared_in_several_tasks(spark, monkeypatch):
+    """All values have the same bit counts in every segment, so that they meet in one cell."""
+    values = sorted({(1 << a | 1 << 16 + b | 1 << 32 + c | 1 << 48) for a in range(16) for b in range(16) for c in range(12)})
+    monkeypatch.setattr("wattgrid.llm.simhash.TILE", 256)
+    monkeypatch.setattr("wattgrid.llm.simhash._links", lambda radius: count_pairs)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = [r["a"] for r in close_fingerprints(spark.createDataFrame([(v,) for v in values], "value long"), 2).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = -(-len(values) // 256)
+    assert sum(counts) == parts * (parts + 1) // 2 and max(counts) < sum(counts) / 2
+
+
+def count_pairs(batches):
+    n = sum(batch.num_rows for batch in batches)
+    yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([0])], names=["a", "b"])
+
+
 def test_simhash_groups(spark):
     base = " ".join(f"w{i}" for i in range(400))
     data = [(5, base), (3, base.upper()), (9, base + " more"), (7, None), (8, ""), (8, ""), (None, base), (1, "alone here")]

@@ -122,7 +122,16 @@ def close_fingerprints(values: DataFrame, radius: int) -> DataFrame:
     moved = tiles.select(
         F.explode(F.array(*[F.lit(d).cast("long") for d in near])).alias("step"), "cell", "part", F.col("tile").alias("left")
     ).select((F.col("cell") + F.col("step")).alias("cell"), "step", F.col("part").alias("left_part"), "left")
-    pairs = moved.join(tiles, "cell").filter("step != 0 or left_part <= part").select("left", F.col("tile").alias("right"))
+    # Each pair of tiles has a key of its own, so that the pairs of a crowded cell are dealt out.
+    facing = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    pairs = (
+        moved.join(crowded, "cell", "left")
+        .select("cell", "step", "left_part", "left", facing.alias("part"))
+        .filter("step != 0 or left_part <= part")
+        .repartition("cell", "part")
+        .join(tiles, ["cell", "part"])
+        .select("left", F.col("tile").alias("right"))
+    )
     return pairs.mapInArrow(_links(radius), "a long, b long")
 
 
