@@ -28,19 +28,17 @@ def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """The documents with a number of their own, ``_row``, written so that it stays."""
-    return materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), f"{run_dir(spark, name)}/rows")
-
-
 def _without(spark: SparkSession, rows: DataFrame, extra: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``_row`` isn't in ``extra``."""
     extra = materialize(spark, extra, f"{run_dir(spark, name)}/removed")
     return rows.join(extra, "_row", "left_anti").drop("_row")
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
-    rows = _numbered(spark, docs, "near-duplicates")
+    # Numbers of their own, written so that they stay, also tell apart rows without an id.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = materialize(spark, rows, f"{run_dir(spark, 'near-duplicates')}/rows")
     groups = simhash.simhash_groups(rows, shingle=3, radius=2, id_col="_row").withColumnRenamed("id", "_row")
     ids = groups.join(rows.select("_row", "doc_id"), "_row")
     ids = materialize(spark, ids.select("_row", "doc_id", "component_id"), f"{run_dir(spark, 'near-duplicates')}/groups")
@@ -51,7 +49,7 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    rows = _numbered(spark, docs, "leaks")
+    rows = docs.withColumn("_row", F.xxhash64("text"))  # whether a document leaks depends on its text alone
     found = decontaminate.benchmark_passages(rows, table(spark, sf_dir, "benchmark"), id_col="_row")
     return _without(spark, rows, found.select(F.col("id").alias("_row")).distinct(), "leaks")
 
