@@ -692,3 +692,8 @@ def production_outages(spark: SparkSession, root: str) -> DataFrame:
 def production_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next day's production per country and type, and the same forecast for the latest days beside what came."""
     return forecast.production_forecast(_current(spark, root, POWER))
+
+
+def production_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Energy mix: generated energy per country, type and month with all subtotals."""
+    return energy.production_rollup(energy.daily_energy(_current(spark, root, POWER)))

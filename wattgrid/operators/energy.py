@@ -73,3 +73,20 @@ def production_outages(power: DataFrame, share: float = 0.5) -> DataFrame:
         F.count("*").alias("n_intervals"),
         F.sum((F.col("expected") - F.col("avg_production")) * 0.5).alias("lost_mwh"),
     ).drop("session_window")
+
+
+def production_rollup(energy: DataFrame) -> DataFrame:
+    """Generated energy per country, type and month of ``daily_energy`` rows, with every subtotal and the grand total.
+
+    ``level`` names the columns that a row is a total for, or is ``total``, so that a subtotal differs from a group
+    whose own value is NULL. Load, consumption and trading aren't generation; a NULL type stays.
+    """
+    by = ["country", "production_type", "month"]
+    generated = energy.where(~F.coalesce(F.lower("production_type").rlike(NO_GENERATION), F.lit(False)))
+    totals = generated.withColumn("month", F.substring("date", 1, 7)).cube(*by).agg(
+        F.sum("energy_mwh").alias("energy_mwh"),
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]).alias("level"),
+        F.count("*").alias("n"),
+    )
+    level = F.when(F.col("level") == "", "total").otherwise(F.col("level"))
+    return totals.where("n > 0").select(level.alias("level"), *by, "energy_mwh")
