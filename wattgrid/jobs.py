@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import energy, forecast, gaps, history, marts, model, monitors, payloads, reports, sketches, unnest, yields
+from wattgrid.operators import energy, forecast, gaps, history, levels, marts, model, monitors, payloads, reports, sketches, unnest, yields
 from wattgrid.operators.checks import failed_checks
 from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
@@ -22,7 +22,7 @@ from wattgrid.operators.requests import plan_requests
 from wattgrid.plans import ingest, refresh, replay, star
 from wattgrid.sources.views import sql_over_views
 from wattgrid.streaming import ingest as stream_ingest
-from wattgrid.streaming import maintained
+from wattgrid.streaming import maintained, silence
 from wattgrid.streaming.sources import run_to_end, stream_table
 from wattgrid.plans.cdc import initial_rows, partition_value, run_merge, write_current
 from wattgrid.plans.marts import replace_mart
@@ -697,3 +697,16 @@ def production_forecast(spark: SparkSession, root: str) -> DataFrame:
 def production_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Energy mix: generated energy per country, type and month with all subtotals."""
     return energy.production_rollup(energy.daily_energy(_current(spark, root, POWER)))
+
+
+def production_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a country's production of one type shifted to a new level."""
+    return levels.production_change_points(_current(spark, root, POWER))
+
+
+def feed_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds that sent no valid response for too long, watched while responses land."""
+    out = resumable_dir(spark, "feed-silence-alerts")
+    landed = {name: stream_table(spark, root, TABLE_FILES[("responses", name)]) for name in DATASETS}
+    run_to_end(silence.start(silence.all_responses(landed), out, f"{out}/checkpoint"))
+    return silence.read_silences(spark, out)
