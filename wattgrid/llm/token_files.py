@@ -15,6 +15,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattgrid.storage import materialize, run_dir
+
 WIDTH = 2
 BLOCK = 1 << 22  # tokens
 
@@ -55,15 +57,17 @@ def count_tokens(spark: SparkSession, paths: list[str], separator: int, block: i
     found = blocks.repartition(tasks, "path", "block").mapInArrow(
         _search(separator, block), "file string, block long, ends array<long>"
     )
+    found = materialize(spark, found, f"{run_dir(spark, 'token-blocks')}/found")
     # The scan: what each block must know of those before it are the documents they ended and the last end.
+    # It takes one short row per block; the separators themselves stay spread over all tasks.
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.withColumns(
-        {
-            "position": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-            "last": F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1).cast("long")),
-        }
+    totals = found.select("file", "block", F.size("ends").alias("n"), F.array_max("ends").alias("end")).select(
+        "file",
+        "block",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("position"),
+        F.coalesce(F.max("end").over(before), F.lit(-1).cast("long")).alias("last"),
     )
-    ends = stitched.select("file", "position", "last", "ends", F.posexplode("ends").alias("k", "end"))
+    ends = found.join(totals.hint("merge"), ["file", "block"]).select("file", "position", "last", "ends", F.posexplode("ends").alias("k", "end"))
     start = F.when(F.col("k") == 0, F.col("last")).otherwise(F.get("ends", F.col("k") - 1)) + 1
     return ends.select(
         "file", (F.col("position") + F.col("k")).alias("position"), start.alias("start"), (F.col("end") - start).alias("n_tokens")
