@@ -69,6 +69,14 @@ def test_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert kept == {d[0] for d in good} | {2000}
 
 
+@pytest.mark.parametrize("copies", [True, False])
+def test_copies_of_good_texts_are_no_further_evidence(spark, copies):
+    good = [(i, f"plain words number {i % 5 if copies else i} go on and on until ten are there") for i in range(400)]
+    docs = spark.createDataFrame([*good, (1000, "a## b## c## d## e## f## g## h## i## j##")], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in good], LABELS)
+    assert quality_verdicts(docs, labels).filter("kept").count() == 400 + copies
+
+
 @pytest.mark.parametrize(("k", "n", "p"), [(0, 10, 0.2), (3, 100, 0.05), (2, 700, 0.03), (0, 0, 0.1)])
 def test_binomial_bound_is_exact(spark, k, n, p):
     got = spark.range(1).select(binomial_cdf(F.lit(k).cast("long"), F.lit(n).cast("long"), p)).first()[0]

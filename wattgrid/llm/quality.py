@@ -86,6 +86,7 @@ def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str, carr
         "carried",
         "id",
         "stratum",
+        F.xxhash64("t").alias("text_key"),
         F.size("w").cast("long").alias("n_words"),
         F.aggregate("w", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -134,10 +135,13 @@ def cutoffs(rows: DataFrame, labels: DataFrame, max_false: float, error: float)
     """The strictest safe level per stratum: ``stratum``, ``level`` (NULL: none is safe), ``n_good``.
 
     ``rows`` holds measured documents, ``labels`` their ``doc_id`` and ``quality`` (1: good).
-    The chance that any cutoff of any stratum breaks its promise is at most ``error``.
+    The chance that any cutoff of any stratum breaks its promise is at most ``error``. That holds for
+    independent trials only, so copies of a text count once.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("id")).distinct()
-    held_out = rows.filter(~F.col("base_failed")).select("id", "stratum", severity().alias("severity")).join(good, "id")
+    passed = rows.filter(~F.col("base_failed"))
+    held_out = passed.select("id", "stratum", "text_key", severity().alias("severity")).join(good, "id")
+    held_out = held_out.drop("id").distinct()
     per = held_out.groupBy("stratum").agg(
         F.count("*").alias("n_good"),
         F.array(*[F.count_if(F.col("severity") >= level) for level in range(1, LEVELS + 1)]).alias("rejected"),
@@ -182,4 +186,4 @@ def quality_verdicts(
     levels = materialize(spark, cutoffs(rows, labels, max_false, error), f"{folder}/levels")
     judged = rows.withColumn("severity", severity()).join(levels, "stratum", "left")
     kept = ~F.col("base_failed") & (F.col("severity") < F.coalesce("level", F.lit(LEVELS + 1)))
-    return judged.withColumn("kept", kept).drop("id")
+    return judged.withColumn("kept", kept).drop("id", "text_key")
