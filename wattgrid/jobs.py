@@ -20,6 +20,7 @@ from wattgrid.operators.dedup import keep_first, latest_staged
 from wattgrid.operators.merge import action_counts, detect_changes, merge_pruned, upsert_rows
 from wattgrid.operators.requests import plan_requests
 from wattgrid.plans import ingest, refresh, replay, star
+from wattgrid.sources.api import read_responses
 from wattgrid.sources.views import sql_over_views
 from wattgrid.streaming import ingest as stream_ingest
 from wattgrid.streaming import maintained, silence
@@ -710,3 +711,8 @@ def feed_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
     landed = {name: stream_table(spark, root, TABLE_FILES[("responses", name)]) for name in DATASETS}
     run_to_end(silence.start(silence.all_responses(landed), out, f"{out}/checkpoint"))
     return silence.read_silences(spark, out)
+
+
+def api_source(spark: SparkSession, root: str) -> DataFrame:
+    """All responses of the API's three datasets as one table."""
+    return read_responses(spark, root)
