@@ -31,6 +31,10 @@ def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_unnesting_reads_bodies_that_are_parsed_already(spark, sf0001):
+    assert "parseJson" not in plan(jobs.unnest_public_power_cartesian(spark, sf0001))
+
+
 def test_merge_prunes_untouched_partitions_with_a_broadcast(spark, sf001):
     spec = SPECS[POWER]
     staged = read_table(spark, sf001, "power_staging")
