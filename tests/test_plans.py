@@ -31,6 +31,13 @@ def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_dedup_sorts_complete_keys_only_after_the_shuffle(spark, sf001):
+    spec = SPECS[POWER]
+    text = plan(latest_staged(read_table(spark, sf001, "power_staging"), spec, spec.scoped_keys))
+    below = text.split("REPARTITION_BY_COL")[1].split("FileScan")[0]
+    assert "Sort" not in below
+
+
 def test_unnesting_reads_bodies_that_are_parsed_already(spark, sf0001):
     assert "parseJson" not in plan(jobs.unnest_public_power_cartesian(spark, sf0001))
 
