@@ -47,6 +47,7 @@ OPERATORS = {
     "merge": lambda s: merge_pruned(current(s), source(s), SPEC.keys, SPEC.columns, SPEC.compare, SPEC.assign),
     "upsert": lambda s: upsert_rows(current(s), source(s), SPEC.keys, SPEC.columns),
     "changes": lambda s: detect_changes(current(s), source(s), SPEC.keys, SPEC.compare),
+    "history": lambda s: revision_history(s, SPEC),
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.schemas import DatasetSpec
+from wattgrid.storage import any_null, by_keys, tasks_for
 
 
 def revision_history(staged: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -15,8 +16,18 @@ def revision_history(staged: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     Of several rows of a key in one load, the greatest request id counts, then the greatest
     measure (NULL lowest). A load that repeats the value before it starts no version. NULL key
-    parts group like any value. Loads are reduced to one row per key before the keys are sorted.
+    parts group like any value.
+
+    Rows with a complete key are shuffled once, before anything is sorted, so that no task sorts more of a
+    large table than its share. The others may be many of one key: each task first reduces its own.
     """
+    keys = spec.scoped_keys
+    incomplete = any_null(keys)
+    complete = by_keys(staged.where(~incomplete), keys, tasks_for(staged))
+    return _versions(complete, spec).unionByName(_versions(staged.where(incomplete), spec))
+
+
+def _versions(staged: DataFrame, spec: DatasetSpec) -> DataFrame:
     keys, measure = spec.scoped_keys, spec.measure
     loads = staged.groupBy(*keys, "loaded_at").agg(F.max(F.struct("request_id", measure))[measure].alias(measure))
     by_load = Window.partitionBy(*keys).orderBy("loaded_at")
