@@ -48,6 +48,7 @@ OPERATORS = {
     "upsert": lambda s: upsert_rows(current(s), source(s), SPEC.keys, SPEC.columns),
     "changes": lambda s: detect_changes(current(s), source(s), SPEC.keys, SPEC.compare),
     "history": lambda s: revision_history(s, SPEC),
+    "checks": lambda s: failed_checks(s, SPEC, s),
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.time import day_label
 from wattgrid.schemas import CAPACITY, PRICE, DatasetSpec
-from wattgrid.storage import any_null
+from wattgrid.storage import any_null, by_keys, tasks_for
 
 
 def failed_checks(staged: DataFrame, spec: DatasetSpec, known_types: DataFrame | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def failed_checks(staged: DataFrame, spec: DatasetSpec, known_types: DataFrame |
         outside = F.coalesce(day < F.col("start"), F.lit(False)) | F.coalesce(day > F.col("end"), F.lit(False))
 
     n, request = F.col("_n"), ["request_id", *keys]
-    distinct = staged.repartition(*request).groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = by_keys(staged, request, tasks_for(staged)).groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct.groupBy(*request).agg(
         F.sum(n).alias("n_rows"),
         F.sum(n - 1).alias("repeated_row"),
