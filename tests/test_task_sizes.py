@@ -49,6 +49,7 @@ OPERATORS = {
     "changes": lambda s: detect_changes(current(s), source(s), SPEC.keys, SPEC.compare),
     "history": lambda s: revision_history(s, SPEC),
     "checks": lambda s: failed_checks(s, SPEC, s),
+    "forecast": lambda s: production_forecast(s).withColumn("forecast", F.round("forecast", 9)),
 }
 
 

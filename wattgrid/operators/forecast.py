@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import SECONDS_PER_DAY
+from wattgrid.storage import by_keys, tasks_for
 
 SLOT = 900
 SLOTS = SECONDS_PER_DAY // SLOT
@@ -37,6 +38,8 @@ def production_forecast(power: DataFrame, backtest: int = 7) -> DataFrame:
     days = [*sorted(latest), max(latest, default=0) + 1]
     series = ["country", "production_type"]
     values = rows.where("value is not null and country is not null and production_type is not null")
+    # Few rows share an instant: grouping them before the shuffle would only fill the memory of the reading tasks.
+    values = by_keys(values, [*series, "timestamp"], tasks_for(power))
     instants = values.groupBy(*series, "day", "timestamp").agg(F.avg("value").alias("value"))
 
     slot = F.floor(F.unix_seconds("timestamp") % SECONDS_PER_DAY / SLOT).cast("int")
