@@ -68,3 +68,10 @@ def test_a_large_table_is_written_in_more_tasks(spark, staged, monkeypatch, tmp_
     tasks = {p.name.split("-")[1] for p in (tmp_path / "table").rglob("part-*.parquet")}
     assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert read_current(spark, str(tmp_path / "table"), SPEC).count() == 600
+
+
+def test_replay_gathers_batches_after_the_shuffle_only(staged):
+    batches = staged.select("loaded_at", "request_id", *SPEC.columns)
+    folded = fold_batches(current(staged), batches, SPEC.scoped_keys, SPEC.columns, SPEC.scoped_compare, SPEC.assign)
+    text = folded._jdf.queryExecution().executedPlan().toString()
+    assert text.index("partial_collect_list") < text.index("REPARTITION_BY_COL")

@@ -34,13 +34,13 @@ from pyspark.sql import types as T
 from wattgrid.functions.time import day_label
 from wattgrid.operators.dedup import keep_first, tie_break
 from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
-from wattgrid.storage import any_null, path_exists, write_table
+from wattgrid.storage import any_null, by_keys, path_exists, tasks_for
 
 
 def batch_rows(staged: DataFrame, spec: DatasetSpec, keys: Sequence[str]) -> DataFrame:
     """One row per batch and key: the greatest measure (NULL lowest), then smallest other columns."""
     order = [F.col(spec.measure).desc_nulls_last(), *tie_break(spec.columns, [*keys, spec.measure])]
-    return keep_first(staged, ["request_id", *keys], order)
+    return keep_first(staged, ["request_id", *keys], order, tasks_for(staged))
 
 
 def _changed(state: Column, row: Column, compare: Sequence[str]) -> Column:
@@ -64,7 +64,8 @@ def fold_batches(
     keyed = batches.where(~any_null(list(keys)))
     appended = batches.where(any_null(list(keys))).select(*columns)
 
-    history = keyed.groupBy(*keys).agg(
+    # A key has few rows in a step, so they are gathered after the shuffle only.
+    history = by_keys(keyed, list(keys), tasks_for(target, batches)).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("loaded_at", "request_id", *columns))).alias("_hist")
     )
     t_keyed = target.where(~any_null(list(keys))).select(*columns).withColumn("_in_t", F.lit(True))
@@ -105,8 +106,9 @@ def key_step(spec: DatasetSpec) -> Column:
 BATCH = ["loaded_at", "request_id"]
 
 
-def _by_step(df: DataFrame, spec: DatasetSpec, path: str, spread_by: list[str]) -> None:
-    write_table(df.withColumn("step", key_step(spec)), path, ["step"], spread_by)
+def _by_step(df: DataFrame, spec: DatasetSpec, path: str) -> None:
+    """Writes shuffled rows by step. There are few steps, so each task may write to all of them."""
+    df.withColumn("step", key_step(spec)).write.mode("overwrite").partitionBy("step").parquet(path)
 
 
 def _read(spark: SparkSession, spec: DatasetSpec, path: str, first: Sequence[T.StructField] = ()) -> DataFrame:
@@ -149,8 +151,8 @@ def replay(spark: SparkSession, staged: DataFrame, start: DataFrame, spec: Datas
                     return table
                 rows, onto = _again(staged, new, start, table, keys)
             # Both are written by step, so that each step reads its own part only.
-            _by_step(onto, spec, f"{folder}/start", keys)
-            _by_step(batch_rows(rows, spec, keys).select(*BATCH, *spec.columns), spec, f"{folder}/batches", ["request_id"])
+            _by_step(by_keys(onto, spec.columns, tasks_for(start)), spec, f"{folder}/start")
+            _by_step(batch_rows(rows, spec, keys).select(*BATCH, *spec.columns), spec, f"{folder}/batches")
         table = _fold_steps(spark, spec, folder, f"{out_dir}/progress")
         done = _batches(spark, spec, folder).select(*BATCH).distinct()
         applied = done if applied is None else applied.union(done)
