@@ -75,3 +75,15 @@ def test_replay_gathers_batches_after_the_shuffle_only(staged):
     folded = fold_batches(current(staged), batches, SPEC.scoped_keys, SPEC.columns, SPEC.scoped_compare, SPEC.assign)
     text = folded._jdf.queryExecution().executedPlan().toString()
     assert text.index("partial_collect_list") < text.index("REPARTITION_BY_COL")
+
+
+def test_the_first_batch_of_a_stream_is_merged_with_nothing(spark, staged, monkeypatch, tmp_path):
+    monkeypatch.setattr("wattgrid.streaming.latest.run_dir", lambda *_: str(tmp_path / "run"))
+    path = str(tmp_path / "latest")
+    upsert_latest(spark, staged, 0, path, SPEC, SPEC.scoped_keys, append_null_keys=False)
+    assert not (tmp_path / "run/batch-0/days").exists()
+    first = sorted(map(str, read_latest(spark, path, SPEC).collect()))
+    assert len(first) == 300
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 20)
+    upsert_latest(spark, staged, 0, path, SPEC, SPEC.scoped_keys, append_null_keys=False)
+    assert sorted(map(str, read_latest(spark, path, SPEC).collect())) == first

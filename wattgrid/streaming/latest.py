@@ -26,6 +26,7 @@ from wattgrid.operators.dedup import keep_first, latest_staged_order
 from wattgrid.schemas import CURRENT_SCHEMAS, DatasetSpec
 from wattgrid.storage import (
     any_null,
+    by_keys,
     distinct_values,
     in_partitions,
     is_written,
@@ -34,6 +35,7 @@ from wattgrid.storage import (
     overwrite_partitions,
     path_exists,
     run_dir,
+    tasks_for,
     write_table,
 )
 
@@ -61,7 +63,7 @@ def seed(spark: SparkSession, current: DataFrame, spec: DatasetSpec, path: str)
         F.lit(None).cast("bigint").alias("_batch"),
         utc_date("timestamp").alias("p_day"),
     )
-    write_table(rows, path, ["p_day"], spec.scoped_keys)
+    write_table(rows, path, ["p_day"], spec.scoped_keys, tasks_for(current))
 
 
 def read_latest(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -85,7 +87,7 @@ def upsert_latest(
         rows = rows.where(~any_null(list(keys)))
     else:
         appended = rows.limit(0)
-    fresh = keep_first(rows, keys, latest_staged_order(spec, keys)).select(
+    fresh = keep_first(rows, keys, latest_staged_order(spec, keys), tasks_for(batch)).select(
         *columns, F.lit(ORIGIN_STAGED).alias("_origin"), F.lit(None).cast("bigint").alias("_batch")
     )
     appended = appended.select(*columns, F.lit(ORIGIN_APPENDED).alias("_origin"), F.lit(batch_id).cast("bigint").alias("_batch"))
@@ -96,12 +98,12 @@ def upsert_latest(
     days = distinct_values(incoming, "p_day")
 
     finish_overwrite(spark, path)
-    if path_exists(spark, path):
-        existing = read_latest(spark, path, spec).where(in_partitions("p_day", days))
-        # A replayed batch replaces the rows it appended before.
-        existing = existing.where(~((F.col("_origin") == ORIGIN_APPENDED) & (F.col("_batch") == batch_id)))
-    else:
-        existing = incoming.limit(0)
+    if not path_exists(spark, path):  # the batch is the table
+        overwrite_partitions(incoming, f"{work}/incoming", path, ["p_day"], list(keys))
+        return days
+    existing = read_latest(spark, path, spec).where(in_partitions("p_day", days))
+    # A replayed batch replaces the rows it appended before.
+    existing = existing.where(~((F.col("_origin") == ORIGIN_APPENDED) & (F.col("_batch") == batch_id)))
 
     # No staged row can replace these, so they stay out of the window over the keys.
     aside = F.col("_origin") == ORIGIN_APPENDED
@@ -113,18 +115,12 @@ def upsert_latest(
     keyed = existing.where(~aside).unionByName(
         incoming.where(F.col("_origin") == ORIGIN_STAGED)
     )
-    w_key = Window.partitionBy(*[F.col(k) for k in keys])
-    has_staged = F.max((F.col("_origin") == ORIGIN_STAGED).cast("int")).over(w_key) == 1
-    ranked = keyed.withColumn("_has_staged", has_staged).withColumn(
-        "_rank",
-        F.when(
-            F.col("_origin") == ORIGIN_STAGED,
-            F.row_number().over(w_key.orderBy(F.col("_origin").desc(), *latest_staged_order(spec, keys))),
-        ),
-    )
-    kept = ranked.where(
-        ((F.col("_origin") == ORIGIN_CURRENT) & ~F.col("_has_staged")) | (F.col("_rank") == 1)
-    ).drop("_has_staged", "_rank")
+    if tasks := tasks_for(existing, incoming):
+        keyed = by_keys(keyed, list(keys), tasks)
+    # Staged rows come first, the latest one at the top; without any, all rows of the key stay.
+    by_age = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("_origin").desc(), *latest_staged_order(spec, keys))
+    ranked = keyed.withColumn("_first", F.first("_origin").over(by_age)).withColumn("_rank", F.row_number().over(by_age))
+    kept = ranked.where((F.col("_first") == ORIGIN_CURRENT) | (F.col("_rank") == 1)).drop("_first", "_rank")
     new_days = materialize(spark, kept.unionByName(keep_appended), f"{work}/days")
     overwrite_partitions(new_days, f"{work}/days", path, ["p_day"], list(keys))
     return days
