@@ -1,5 +1,7 @@
 """Large tables are shuffled into as many tasks as their rows need, with the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,16 @@ def test_the_first_batch_of_a_stream_is_merged_with_nothing(spark, staged, monke
     monkeypatch.setattr(storage, "ROWS_PER_TASK", 20)
     upsert_latest(spark, staged, 0, path, SPEC, SPEC.scoped_keys, append_null_keys=False)
     assert sorted(map(str, read_latest(spark, path, SPEC).collect())) == first
+
+
+def test_rows_of_a_region_and_day_are_shuffled_together(spark, staged, monkeypatch, tmp_path):
+    monkeypatch.setattr("wattgrid.streaming.latest.run_dir", lambda *_: str(tmp_path / "run"))
+    together = r"hashpartitioning\(country#\d+, _day#\d+"
+    latest = latest_staged(staged, SPEC, SPEC.scoped_keys)
+    assert re.search(together, latest._jdf.queryExecution().executedPlan().toString())
+    assert latest.columns == SPEC.columns
+    # Later batches replace rows of days that the table has.
+    path = str(tmp_path / "latest")
+    for batch in (1, 0):
+        upsert_latest(spark, staged.where(F.col("request_id") == batch), batch, path, SPEC, SPEC.scoped_keys, append_null_keys=False)
+    assert sorted(map(str, read_latest(spark, path, SPEC).select(*SPEC.columns).collect())) == sorted(map(str, latest.collect()))

@@ -36,6 +36,7 @@ from wattgrid.storage import (
     path_exists,
     run_dir,
     tasks_for,
+    with_groups,
     write_table,
 )
 
@@ -115,12 +116,13 @@ def upsert_latest(
     keyed = existing.where(~aside).unionByName(
         incoming.where(F.col("_origin") == ORIGIN_STAGED)
     )
-    if tasks := tasks_for(existing, incoming):
-        keyed = by_keys(keyed, list(keys), tasks)
+    keyed, groups = with_groups(keyed, keys)
+    keyed = by_keys(keyed, groups, tasks_for(existing, incoming))
     # Staged rows come first, the latest one at the top; without any, all rows of the key stay.
-    by_age = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("_origin").desc(), *latest_staged_order(spec, keys))
+    same = [F.col(k) for k in dict.fromkeys([*groups, *keys])]
+    by_age = Window.partitionBy(*same).orderBy(F.col("_origin").desc(), *latest_staged_order(spec, keys))
     ranked = keyed.withColumn("_first", F.first("_origin").over(by_age)).withColumn("_rank", F.row_number().over(by_age))
-    kept = ranked.where((F.col("_first") == ORIGIN_CURRENT) | (F.col("_rank") == 1)).drop("_first", "_rank")
+    kept = ranked.where((F.col("_first") == ORIGIN_CURRENT) | (F.col("_rank") == 1)).drop("_first", "_rank", "_day")
     new_days = materialize(spark, kept.unionByName(keep_appended), f"{work}/days")
     overwrite_partitions(new_days, f"{work}/days", path, ["p_day"], list(keys))
     return days
