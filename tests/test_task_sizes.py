@@ -10,7 +10,7 @@ from wattgrid.operators.checks import failed_checks
 from wattgrid.operators.dedup import latest_staged
 from wattgrid.operators.forecast import production_forecast
 from wattgrid.operators.history import revision_history
-from wattgrid.operators.merge import detect_changes, merge_pruned, upsert_rows
+from wattgrid.operators.merge import detect_changes, merge_pruned, merge_rows, upsert_rows
 from wattgrid.plans.cdc import read_current, write_current
 from wattgrid.plans.replay import fold_batches
 from wattgrid.schemas import POWER, SPECS, STAGING_SCHEMAS
@@ -44,6 +44,9 @@ def source(staged):
     return staged.where("request_id = 1").select(*SPEC.columns)
 
 
+# Of either load, 6 rows have a NULL key part and match nothing; all other values differ.
+ACTIONS = {"updated": 294, "inserted": 6, "retained": 6}
+
 OPERATORS = {
     "latest": lambda s: latest_staged(s, SPEC, SPEC.keys),
     "merge": lambda s: merge_pruned(current(s), source(s), SPEC.keys, SPEC.columns, SPEC.compare, SPEC.assign),
@@ -102,3 +105,9 @@ def test_rows_of_a_region_and_day_are_shuffled_together(spark, staged, monkeypat
     for batch in (1, 0):
         upsert_latest(spark, staged.where(F.col("request_id") == batch), batch, path, SPEC, SPEC.scoped_keys, append_null_keys=False)
     assert sorted(map(str, read_latest(spark, path, SPEC).select(*SPEC.columns).collect())) == sorted(map(str, latest.collect()))
+
+
+def test_a_merge_shuffles_both_tables_once(staged):
+    merged = merge_rows(current(staged), source(staged), SPEC.scoped_keys, SPEC.columns, SPEC.scoped_compare, SPEC.assign)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()} == ACTIONS
