@@ -11,7 +11,7 @@ from wattgrid.operators.dedup import latest_staged
 from wattgrid.operators.forecast import production_forecast
 from wattgrid.operators.history import revision_history
 from wattgrid.operators.merge import detect_changes, merge_pruned, merge_rows, upsert_rows
-from wattgrid.plans.cdc import read_current, write_current
+from wattgrid.plans.cdc import read_current, run_merge, write_current
 from wattgrid.plans.replay import fold_batches
 from wattgrid.schemas import POWER, SPECS, STAGING_SCHEMAS
 from wattgrid.streaming.latest import read_latest, upsert_latest
@@ -111,3 +111,10 @@ def test_a_merge_shuffles_both_tables_once(staged):
     merged = merge_rows(current(staged), source(staged), SPEC.scoped_keys, SPEC.columns, SPEC.scoped_compare, SPEC.assign)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()} == ACTIONS
+
+
+def test_a_merge_into_a_given_table_writes_no_copy_of_its_source(spark, staged, monkeypatch, tmp_path):
+    monkeypatch.setattr("wattgrid.plans.cdc.run_dir", lambda *_: str(tmp_path / "run"))
+    run = run_merge(spark, staged.where("request_id = 1"), str(tmp_path / "table"), SPEC, scoped=True, target=current(staged))
+    assert {a: n for a, n in run.counts.items() if n} == ACTIONS
+    assert [p.name for p in (tmp_path / "run").iterdir()] == ["result"]
