@@ -11,9 +11,11 @@ from wattgrid.operators.dedup import latest_staged
 from wattgrid.operators.forecast import production_forecast
 from wattgrid.operators.history import revision_history
 from wattgrid.operators.merge import detect_changes, merge_pruned, merge_rows, upsert_rows
+from wattgrid.plans.backfill import last_answers
 from wattgrid.plans.cdc import read_current, run_merge, write_current
 from wattgrid.plans.replay import fold_batches
 from wattgrid.schemas import POWER, SPECS, STAGING_SCHEMAS
+from wattgrid.sources.fetch import LANDED_SCHEMA
 from wattgrid.streaming.latest import read_latest, upsert_latest
 
 SPEC = SPECS[POWER]
@@ -75,6 +77,23 @@ def test_a_large_table_is_written_in_more_tasks(spark, staged, monkeypatch, tmp_
     assert read_current(spark, str(tmp_path / "table"), SPEC).count() == 600
 
 
+def test_long_bodies_are_shuffled_into_more_tasks(spark, monkeypatch):
+    """Made-up responses: every request was answered first and then met a server error."""
+    values = {
+        "dataset": f"'{POWER}'",
+        "request_id": "id div 2",
+        "fetched_at": "timestamp_seconds(1800000000 + id % 2)",
+        "status": "if(id % 2 = 0, 200, 503)",
+        "body": "repeat('x', 1000)",
+    }
+    shape = [f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`" for f in LANDED_SCHEMA]
+    landed = spark.range(100).selectExpr(*shape).localCheckpoint()
+    monkeypatch.setattr(storage, "TEXT_BYTES_PER_TASK", 5_000)
+    found = last_answers(landed)
+    assert re.search(r"hashpartitioning\(dataset#\d+, request_id#\d+L, 20\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.request_id, r.status) for r in found.collect()) == [(k, 200) for k in range(50)]
+
+
 def test_replay_gathers_batches_after_the_shuffle_only(staged):
     batches = staged.select("loaded_at", "request_id", *SPEC.columns)
     folded = fold_batches(current(staged), batches, SPEC.scoped_keys, SPEC.columns, SPEC.scoped_compare, SPEC.assign)
